@@ -1,2 +1,2 @@
 -- uses: csv_records
-SELECT * EXCLUDE (line_id, outcome) FROM csv_rows
+SELECT * EXCLUDE (line_id, outcome, latitude_text, longitude_text) FROM csv_rows

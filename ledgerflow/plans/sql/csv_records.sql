@@ -37,6 +37,11 @@ csv_rows AS (
     CAST(f[12] AS FLOAT) AS latitude, CAST(f[13] AS FLOAT) AS longitude,
     CAST(f[14] AS BIGINT) AS deposits2010, CAST(f[15] AS BIGINT) AS deposits2011, CAST(f[16] AS BIGINT) AS deposits2012,
     CAST(f[17] AS BIGINT) AS deposits2013, CAST(f[18] AS BIGINT) AS deposits2014, CAST(f[19] AS BIGINT) AS deposits2015,
-    CAST(f[20] AS BIGINT) AS deposits2016
+    CAST(f[20] AS BIGINT) AS deposits2016,
+    -- shortest plain text of the 32-bit float: the fewest decimals whose rounding reads back as the same float
+    printf('%.' || list_filter(range(1, 46), lambda k: CAST(round(CAST(CAST(f[12] AS FLOAT) AS DOUBLE), CAST(k AS INTEGER)) AS FLOAT) = CAST(f[12] AS FLOAT))[1] || 'f',
+           round(CAST(CAST(f[12] AS FLOAT) AS DOUBLE), CAST(list_filter(range(1, 46), lambda k: CAST(round(CAST(CAST(f[12] AS FLOAT) AS DOUBLE), CAST(k AS INTEGER)) AS FLOAT) = CAST(f[12] AS FLOAT))[1] AS INTEGER))) AS latitude_text,
+    printf('%.' || list_filter(range(1, 46), lambda k: CAST(round(CAST(CAST(f[13] AS FLOAT) AS DOUBLE), CAST(k AS INTEGER)) AS FLOAT) = CAST(f[13] AS FLOAT))[1] || 'f',
+           round(CAST(CAST(f[13] AS FLOAT) AS DOUBLE), CAST(list_filter(range(1, 46), lambda k: CAST(round(CAST(CAST(f[13] AS FLOAT) AS DOUBLE), CAST(k AS INTEGER)) AS FLOAT) = CAST(f[13] AS FLOAT))[1] AS INTEGER))) AS longitude_text
   FROM csv_lines WHERE outcome IN ('valid', 'invalid')
 )
