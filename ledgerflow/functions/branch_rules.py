@@ -75,6 +75,17 @@ def _tok(i: int) -> Column:
     return F.get(F.col(_TOK), i)
 
 
+def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` = ``expr``, evaluated exactly once per row.
+
+    The value goes through a one-element ``explode``. The optimizer cannot push
+    a later filter below a generator that produces the column it reads, so a
+    filter on a value derived from ``name`` does not inline ``expr`` again at
+    every reference (it would otherwise re-split a line once per field).
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def parse_lines(df: DataFrame, value_col: str = "value", allow_blank_acquired: bool = False) -> DataFrame:
     """Add the line-rule parse of ``value_col``: ``is_valid``, ``reason`` and the 20 typed fields.
 
@@ -82,7 +93,7 @@ def parse_lines(df: DataFrame, value_col: str = "value", allow_blank_acquired: b
     for a valid line. The branch fields are null unless the line is valid.
     ``allow_blank_acquired`` lets a blank acquired date stay valid as a null date.
     """
-    with_tokens = df.withColumn(_TOK, line_tokens(F.col(value_col)))
+    with_tokens = computed_once(df, _TOK, line_tokens(F.col(value_col)))
     flag = _int_of(_tok(1), LINE_INT, "int")
     branch_number = _int_of(_tok(3), LINE_INT, "int")
     established = _try_date(_tok(4))
@@ -150,7 +161,7 @@ def scan_csv(df: DataFrame, value_col: str = "value") -> DataFrame:
     branch number, coordinates and deposits converted. Fields are null for a
     dropped line; callers filter on ``scan_reason``.
     """
-    with_fields = df.withColumn(_TOK, csv_fields(F.col(value_col)))
+    with_fields = computed_once(df, _TOK, csv_fields(F.col(value_col)))
     flag_text = F.lower(_tok(1))
     typed = with_fields.withColumns(
         {

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 from ledgerflow.functions.branch_rules import parse_lines
 from ledgerflow.operators.branches import csv_outcomes
 from ledgerflow.operators.ordered import min_after_in_key
+from ledgerflow.session import ship_code
 
 HEADER_PREFIX = "Institution Name,"
 
@@ -90,6 +91,7 @@ def city_spelling_variants(lines: DataFrame) -> DataFrame:
     Lines are reduced to one row per distinct spelling first (partial
     aggregation), so the Python normalization runs once per spelling, not per line.
     """
+    ship_code(lines.sparkSession)
     parsed = parse_lines(lines.select("value"), "value").filter(F.col("is_valid"))
     spellings = parsed.groupBy("city").agg(F.count(F.lit(1)).alias("_lf_lines"))
     trimmed = spellings.withColumn("_lf_s", F.trim("city"))

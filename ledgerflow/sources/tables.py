@@ -21,9 +21,23 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its input has fewer partitions.
+
+    A table stored as one large row group is read by one task, and the line
+    parsers are CPU work; spreading it keeps every core busy. A table of many
+    files already has more partitions than cores and is returned unchanged, so
+    no shuffle is added at scale. The partition count comes from planning only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Batch read of ``<folder>/<name>.parquet``, spread over the cores when it is narrow."""
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def branch_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,7 +135,7 @@ def processing_time_city_totals(
 
 
 def incremental_city_totals(
-    spark: SparkSession, csv_folder: str, totals_path: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, csv_folder: str, totals_path: str, checkpoint: str, max_files_per_trigger: int | None = 1000
 ):
     """Start the batch city totals maintained file by file over a folder of delivered CSV files.
 
