@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import register
+from ledgerflow.operators import geo, register
 from ledgerflow.schema import BRANCH_FIELDS, DEPOSIT_COLS
 from ledgerflow.sources.tables import branch_lines
 
@@ -86,3 +86,8 @@ def branch_deposit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def deposit_quantiles_by_state_approx(spark: SparkSession, folder: str) -> DataFrame:
     return register.deposit_quantiles_by_state(current_register(spark, folder))
+
+
+def branch_geo_clusters(spark: SparkSession, folder: str, cell_degrees: float = 0.5) -> DataFrame:
+    """Geographic service cluster of every located register branch."""
+    return geo.branch_geo_clusters(current_register(spark, folder), cell_degrees)
