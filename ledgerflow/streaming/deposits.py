@@ -181,7 +181,45 @@ def stored_city_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     return spark.read.parquet(f"{totals_path}/v={versions[-1]}")
 
 
+def stream_city_job(
+    lines: DataFrame,
+    work_folder: str,
+    output_path: str | None = None,
+    window: str = "10 milliseconds",
+    watermark: str | None = None,
+    index: str = bulk_index.DEFAULT_INDEX,
+    doc_type: str | None = None,
+    flush: int = 10,
+    available_now: bool = True,
+):
+    """Start the whole stream job over ``lines``: windowed city totals into the index, and the archive.
+
+    Bulk requests land in ``work_folder/index``; without an output path the
+    totals are also printed as tuple lines, and with one every raw line is
+    archived there. Each query keeps its own checkpoint under ``work_folder``.
+    Returns the started queries.
+    """
+    queries = [
+        stream_city_totals(
+            lines,
+            f"{work_folder}/index",
+            f"{work_folder}/checkpoints/totals",
+            window,
+            watermark,
+            index,
+            doc_type,
+            flush,
+            console=output_path is None,
+            available_now=available_now,
+        )
+    ]
+    if output_path:
+        queries.append(archive_lines(lines, output_path, f"{work_folder}/checkpoints/archive", available_now))
+    return queries
+
+
 __all__ = [
+    "stream_city_job",
     "archive_lines",
     "hourly_city_totals",
     "incremental_city_totals",

@@ -129,3 +129,20 @@ def channel_throughput(
     writer = out.writeStream.outputMode("update").foreachBatch(upsert_batches(out_path)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def word_count_job(spark: SparkSession, lines: DataFrame, work_folder: str, available_now: bool = False):
+    """Start the live word count over a line feed (socket or folder), printing every updated count.
+
+    Emitted rows also land in ``work_folder/out``; the running totals live in
+    ``work_folder/state`` and the stream's progress in ``work_folder/checkpoint``.
+    """
+    return running_word_count(
+        spark,
+        lines,
+        f"{work_folder}/out",
+        f"{work_folder}/state",
+        f"{work_folder}/checkpoint",
+        console=True,
+        available_now=available_now,
+    )
