@@ -1,6 +1,9 @@
 """Named streaming queries: each runs its stream over the tables folder to completion
 (``availableNow``) with its checkpoint and output in a fresh folder under the
 session's shared checkpoint folder, then returns the delivered result read back.
+
+The tables folder holds each table as one large file, so micro-batches are
+spread over the session's cores before parsing.
 """
 
 from __future__ import annotations
@@ -9,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import work_dir
 from ledgerflow.sinks.text import read_lines_exact
-from ledgerflow.sources.tables import stream_table
+from ledgerflow.sources import tables
 from ledgerflow.streaming import deposits, words
 from ledgerflow.streaming.common import latest_by_key, run_until_done
 
 
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return tables.stream_table(spark, folder, name, spread_to=spark.sparkContext.defaultParallelism)
+
+
 def stream_city_totals(spark: SparkSession, folder: str, window: str = "10 milliseconds") -> DataFrame:
     """Run the deposit stream into the index; return the windowed totals the index holds."""
     base = work_dir(spark, "stream_city_totals")
-    q = deposits.stream_city_totals(stream_table(spark, folder, "branch_lines"), f"{base}/index", f"{base}/checkpoint", window)
+    q = deposits.stream_city_totals(_stream(spark, folder, "branch_lines"), f"{base}/index", f"{base}/checkpoint", window)
     run_until_done(q)
     return deposits.index_city_totals(spark, f"{base}/index", window)
 
@@ -25,20 +32,20 @@ def stream_city_totals(spark: SparkSession, folder: str, window: str = "10 milli
 def stream_line_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every raw deposit line as text; return the archive read back."""
     base = work_dir(spark, "stream_line_archive")
-    run_until_done(deposits.archive_lines(stream_table(spark, folder, "branch_lines"), f"{base}/archive", f"{base}/checkpoint"))
+    run_until_done(deposits.archive_lines(_stream(spark, folder, "branch_lines"), f"{base}/archive", f"{base}/checkpoint"))
     return read_lines_exact(spark, f"{base}/archive/part-*")
 
 
 def hourly_city_totals(spark: SparkSession, folder: str, window: str = "1 hour") -> DataFrame:
     base = work_dir(spark, "hourly_city_totals")
-    q = deposits.hourly_city_totals(stream_table(spark, folder, "branch_lines"), f"{base}/out", f"{base}/checkpoint", window)
+    q = deposits.hourly_city_totals(_stream(spark, folder, "branch_lines"), f"{base}/out", f"{base}/checkpoint", window)
     run_until_done(q)
     return latest_by_key(spark, f"{base}/out", ["city", "window_start"])
 
 
 def processing_time_city_totals(spark: SparkSession, folder: str, window: str = "10 milliseconds") -> DataFrame:
     base = work_dir(spark, "processing_time_city_totals")
-    q = deposits.processing_time_city_totals(stream_table(spark, folder, "branch_lines"), f"{base}/out", f"{base}/checkpoint", window)
+    q = deposits.processing_time_city_totals(_stream(spark, folder, "branch_lines"), f"{base}/out", f"{base}/checkpoint", window)
     run_until_done(q)
     return latest_by_key(spark, f"{base}/out", ["city", "window_start"])
 
@@ -47,7 +54,7 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Run the running word count over the feed; return every emitted (word, count) row."""
     base = work_dir(spark, "running_word_count")
     q = words.running_word_count(
-        spark, stream_table(spark, folder, "text_lines"), f"{base}/out", f"{base}/state", f"{base}/checkpoint"
+        spark, _stream(spark, folder, "text_lines"), f"{base}/out", f"{base}/state", f"{base}/checkpoint"
     )
     run_until_done(q)
     return spark.read.parquet(f"{base}/out").select("word", "count")
@@ -55,17 +62,17 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_line_landing(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "text_line_landing")
-    run_until_done(words.land_text_lines(stream_table(spark, folder, "text_lines"), f"{base}/table", f"{base}/checkpoint"))
+    run_until_done(words.land_text_lines(_stream(spark, folder, "text_lines"), f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
 
 
 def windowed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "windowed_word_counts")
-    run_until_done(words.windowed_word_counts(stream_table(spark, folder, "text_lines"), f"{base}/out", f"{base}/checkpoint"))
+    run_until_done(words.windowed_word_counts(_stream(spark, folder, "text_lines"), f"{base}/out", f"{base}/checkpoint"))
     return latest_by_key(spark, f"{base}/out", ["window_start", "word"])
 
 
 def channel_throughput(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "channel_throughput")
-    run_until_done(words.channel_throughput(stream_table(spark, folder, "text_lines"), f"{base}/out", f"{base}/checkpoint"))
+    run_until_done(words.channel_throughput(_stream(spark, folder, "text_lines"), f"{base}/out", f"{base}/checkpoint"))
     return latest_by_key(spark, f"{base}/out", ["channel", "window_start"])
