@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.branch_rules import date_checks, parse_lines, scan_csv
-from ledgerflow.functions.text import float_text, tuple_text
+from ledgerflow.functions.text import tuple_text, with_float_texts
 from ledgerflow.schema import BRANCH_FIELDS, DEPOSIT_COLS, SENTINEL_CITY
 
 SCAN_COLUMNS = BRANCH_FIELDS
@@ -96,25 +96,24 @@ def drop_invalid_city(df: DataFrame, city_col: str = "city") -> DataFrame:
 def branch_summary_text(valid_records: DataFrame) -> DataFrame:
     """``[number,MAINOFFICE|BRANCH,city,state,longitude,d2010,...,d2016]`` per valid record."""
     kind = F.when(F.col("is_main_office"), F.lit("MAINOFFICE")).otherwise(F.lit("BRANCH"))
+    texts = with_float_texts(valid_records, {"_lf_lon_text": "longitude"})
     body = F.concat_ws(
         ",",
         F.col("branch_number").cast("string"),
         kind,
         F.col("city"),
         F.col("state"),
-        float_text(F.col("longitude")),
+        F.col("_lf_lon_text"),
         *[F.col(c).cast("string") for c in DEPOSIT_COLS],
     )
-    return valid_records.select(F.concat(F.lit("["), body, F.lit("]")).alias("summary"))
+    return texts.select(F.concat(F.lit("["), body, F.lit("]")).alias("summary"))
 
 
 def scan_export_lines(scanned: DataFrame) -> DataFrame:
     """One ``(f1,...,f20)`` tuple line per scanned row: texts as scanned, floats in shortest text."""
-    cols = []
-    for name in SCAN_COLUMNS:
-        c = F.col(name)
-        cols.append(float_text(c) if name in ("latitude", "longitude") else c)
-    return scanned.select(tuple_text(*cols).alias("line"))
+    texts = with_float_texts(scanned, {"_lf_lat_text": "latitude", "_lf_lon_text": "longitude"})
+    names = {"latitude": "_lf_lat_text", "longitude": "_lf_lon_text"}
+    return texts.select(tuple_text(*[F.col(names.get(n, n)) for n in SCAN_COLUMNS]).alias("line"))
 
 
 def city_totals_lines(totals: DataFrame) -> DataFrame:

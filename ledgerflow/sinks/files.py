@@ -30,3 +30,9 @@ def committed_versions(spark: SparkSession, path: str, prefix: str = "v=") -> li
             except ValueError:
                 continue
     return sorted(out)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` recursively; callers pass only folders they created in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
