@@ -152,3 +152,26 @@ def test_document_id_format(spark):
         "city", "cast(ts as timestamp) as window_start"
     )
     assert df.select(documents.document_id(df.city, df.window_start).alias("d")).first().d == "Troy|1775433600010000"
+
+
+def test_sender_receives_bounded_idempotent_requests(spark, tmp_path):
+    # The sender here stands in for an index endpoint: it stores each request body in a file.
+    from ledgerflow.sinks.bulk_index import send_bulk_requests
+
+    docs = spark.createDataFrame([(f"c{i}|0", json.dumps({"city": f"c{i}"})) for i in range(35)], "doc_id string, body string")
+    out = tmp_path / "sent"
+    out.mkdir()
+
+    def sender(text, folder=str(out)):
+        import uuid
+
+        with open(os.path.join(folder, uuid.uuid4().hex), "w") as fh:
+            fh.write(text)
+
+    send_bulk_requests(docs.repartition(2), sender, doc_type="deposits-bycity", flush=10)
+    bodies = [open(out / name).read() for name in os.listdir(out)]
+    lines = [line for body in bodies for line in body.splitlines()]
+    assert all(len(body.splitlines()) <= 20 for body in bodies)
+    actions = [json.loads(line) for line in lines[0::2]]
+    assert sorted(a["index"]["_id"] for a in actions) == sorted(f"c{i}|0" for i in range(35))
+    assert all(a["index"]["_type"] == "deposits-bycity" for a in actions)
