@@ -68,3 +68,18 @@ QUERIES = {
 def test_query_matches_reference(spark, name, scale):
     folder = tables(scale)
     assert_same_rows(QUERIES[name](spark, folder), duck(folder), reference_sql(name))
+
+
+# Table forms of two job results: the batch job's totals computed from the lines
+# table, and the stream job's windowed totals computed in one batch.
+TABLE_FORMS = {
+    "batch_city_totals": deposit_queries.csv_city_totals,
+    "stream_city_totals": deposit_queries.stream_city_totals_batch,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(TABLE_FORMS))
+def test_table_form_matches_job_reference(spark, name, scale):
+    folder = tables(scale)
+    assert_same_rows(TABLE_FORMS[name](spark, folder), duck(folder), reference_sql(name))
