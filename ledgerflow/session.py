@@ -13,8 +13,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime
-# broadcast of small sides, partition coalescing, skew-join splitting) and
-# ANSI arithmetic so a 64-bit overflow fails instead of wrapping.
+# broadcast of small sides, partition coalescing, skew-join splitting),
+# ANSI arithmetic so a 64-bit overflow fails instead of wrapping, and stream
+# state in RocksDB (on local disk, outside the JVM heap, so window and word
+# state can outgrow executor memory) with changelog checkpoints that upload
+# only each batch's changes to the checkpoint folder.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
