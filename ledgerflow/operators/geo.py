@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.entities import connected_components
+from ledgerflow.operators.entities import connected_components, written
+from ledgerflow.session import work_dir
 
 _OFFSET = 1 << 20  # keeps cell indexes non-negative before packing them into one long
 
@@ -30,6 +31,7 @@ def branch_geo_clusters(register: DataFrame, cell_degrees: float = 0.5) -> DataF
     (the smallest cell id of the cluster), cluster_branches,
     cluster_deposits2016, cluster_latitude, cluster_longitude (mean position).
     """
+    # written once: the cells, the cell graph and the assignment all read it
     located = register.filter((F.col("latitude") != 0) & (F.col("longitude") != 0)).select(
         "institution_name",
         "branch_number",
@@ -39,6 +41,7 @@ def branch_geo_clusters(register: DataFrame, cell_degrees: float = 0.5) -> DataF
         F.floor(F.col("latitude") / cell_degrees).alias("_lf_i"),
         F.floor(F.col("longitude") / cell_degrees).alias("_lf_j"),
     )
+    located = written(located, work_dir(register.sparkSession, "located_branches"))
     cells = located.select("_lf_i", "_lf_j").distinct()
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
     around = cells.select("_lf_i", "_lf_j", F.explode(offsets).alias("_lf_o")).select(
