@@ -36,8 +36,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of ``<folder>/<name>.parquet``, spread over the cores when it is narrow."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+    """Batch read of ``<folder>/<name>.parquet``, spread over the cores when it is narrow.
+
+    The service's tables are read with their declared schema, so planning a
+    query never runs a job to infer it from the files' footers.
+    """
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return spread(reader.parquet(table_path(folder, name)))
 
 
 def branch_lines(spark: SparkSession, folder: str) -> DataFrame:
