@@ -104,17 +104,19 @@ def parse_lines(df: DataFrame, value_col: str = "value", allow_blank_acquired: b
         F.when(_tok(13 + i) == "", F.lit(0).cast("bigint")).otherwise(_int_of(_tok(13 + i), LINE_INT, "bigint"))
         for i in range(len(DEPOSIT_COLS))
     ]
-    typed = with_tokens.withColumns(
-        {
-            "_lf_flag": flag,
-            "_lf_bn": branch_number,
-            "_lf_est": established,
-            "_lf_acq": acquired,
-            "_lf_lat": lat,
-            "_lf_lon": lon,
-            **{f"_lf_d{i}": d for i, d in enumerate(deposits)},
-        }
-    )
+    conversions = {
+        "_lf_flag": flag,
+        "_lf_bn": branch_number,
+        "_lf_est": established,
+        "_lf_acq": acquired,
+        "_lf_lat": lat,
+        "_lf_lon": lon,
+        **{f"_lf_d{i}": d for i, d in enumerate(deposits)},
+    }
+    # The conversions also sit behind a generator, so a filter on validity reads
+    # their results instead of repeating every pattern test and cast.
+    converted = computed_once(with_tokens, "_lf_conv", F.struct(*[c.alias(n) for n, c in conversions.items()]))
+    typed = converted.withColumns({n: F.col(f"_lf_conv.{n}") for n in conversions}).drop("_lf_conv")
     acquired_ok = F.col("_lf_acq").isNotNull()
     if allow_blank_acquired:
         acquired_ok = acquired_ok | (_tok(5) == "")
