@@ -8,12 +8,11 @@ splitter stays bounded and the ids equal those of the whole text.
 from __future__ import annotations
 
 import base64
-import hashlib
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -24,14 +23,14 @@ from ledgerflow.session import ship_code
 # How the rank files' tokenizers split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Unicode white space, as the split pattern's \s sees it.
-_SPACE = "\t-\r \x85\xa0  -     　"
-
 PIECE_CHARS = 50_000
 
+# Unicode white space, as the split pattern's \s sees it.
+_SPACE_CODES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_LONG_SPACE = re.compile(f"[{''.join(map(chr, _SPACE_CODES))}]{{{PIECE_CHARS},}}")
+
 # No alternative of the pattern goes on from a visible character into white space.
 _SAFE_CUT = re.compile(r"\S(?=[ \n])")
-_LONG_SPACE = re.compile(f"[{_SPACE}]{{{PIECE_CHARS},}}")
 
 
 @lru_cache(maxsize=4)
@@ -54,7 +53,7 @@ def _encode_cut(encoding: tiktoken.Encoding, text: str) -> Iterator[list[int]]:
 
 
 def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    """Ids of the whole ``text``, equal to ``encoding.encode_ordinary(text)`` at any length.
+    """Ids of the whole ``text``, as ``encoding.encode_ordinary(text)`` defines them, at any length.
 
     A run of white space longer than a piece is one split (all of it but its last
     character if something follows). It is merged directly, because the splitter's
@@ -78,72 +77,33 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """Token ids of every whole text.
 
-    Returns doc_id and ids (array of int), one row per row of ``docs``. A null text
-    counts as empty and gives an empty array; a null or repeated doc_id is passed on.
-    Other columns of ``docs`` are ignored.
+    Returns doc_id and ids (binary: little-endian unsigned 32-bit integers), one row per
+    row of ``docs``. A null text counts as empty and gives no ids; a null or repeated
+    doc_id is passed on. Other columns of ``docs`` are ignored.
     """
     ship_code(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(rank_file)
         for batch in batches:
-            ids = [encode_text(encoding, text or "") for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.list_(pa.int32()))})
+            ids = [np.array(encode_text(encoding, text.as_py() or ""), "<u4").tobytes() for text in batch["text"]]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """Raw bytes of every row of ids: doc_id and decoded (binary). Null ids give empty bytes.
+    """The rows of :func:`encode_documents` with their raw bytes in a column ``decoded``.
 
     The bytes of a token need not be whole characters, so nothing is read as text here.
+    Null ids give empty bytes.
     """
     ship_code(encoded.sparkSession)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(rank_file)
         for batch in batches:
-            decoded = [encoding.decode_bytes(ids or []) for ids in batch["ids"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": pa.array(decoded, pa.binary())})
-
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, decoded binary")
-
+            decoded = [encoding.decode_bytes(np.frombuffer(ids.as_py() or b"", "<u4").tolist()) for ids in batch["ids"]]
+            yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
-def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Encode every text, decode the ids again and return digests of both.
-
-    Returns doc_id, n_tokens, ids_sha256 (of the ids as little-endian unsigned 32-bit
-    integers) and decoded_sha256 (of the decoded bytes). Ids and bytes stay in the task
-    that made them. Nulls and repeats are handled as in :func:`encode_documents`.
-    """
-    ship_code(docs.sparkSession)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(rank_file)
-        for batch in batches:
-            counts, of_ids, of_bytes = [], [], []
-            for text in batch["text"]:
-                ids = encode_text(encoding, text.as_py() or "")
-                counts.append(len(ids))
-                of_ids.append(hashlib.sha256(little_endian(ids)).hexdigest())
-                of_bytes.append(hashlib.sha256(encoding.decode_bytes(ids)).hexdigest())
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": pa.array(counts, pa.int64()),
-                    "ids_sha256": pa.array(of_ids, pa.string()),
-                    "decoded_sha256": pa.array(of_bytes, pa.string()),
-                }
-            )
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
-
-
-def little_endian(ids: list[int]) -> bytes:
-    """``ids`` as little-endian unsigned 32-bit integers."""
-    packed = array("I", ids)
-    if packed.itemsize != 4 or array("H", [1]).tobytes() != b"\x01\x00":
-        return b"".join(i.to_bytes(4, "little") for i in ids)
-    return packed.tobytes()
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary")

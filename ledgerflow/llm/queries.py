@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_tokens, sharding
+from ledgerflow.llm import byte_tokens, packing, sharding, token_files
+from ledgerflow.session import work_dir
 
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
 
@@ -27,7 +29,36 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def byte_token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers)
-    return byte_tokens.round_trip_digests(table(spark, folder, "documents"), ranks)
+    encoded = byte_tokens.encode_documents(table(spark, folder, "documents"), ranks)
+    return byte_tokens.decode_documents(encoded, ranks).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def pack_table(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Where every piece of ``docs`` lies in sequences of 1024 tokens; id 0 ends a document."""
+    pieces = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json", tokenizers), end_id=0)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return pack_table(table(spark, folder, "documents"))
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents' ids written to token files, and what the files hold for each document."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizers)
+    files = work_dir(spark, "token_files")
+    manifest = token_files.write_token_files(table(spark, folder, "documents"), tokenizer, 2, files)
+    return token_files.read_token_files(manifest).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
