@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_tokens, packing, sharding, token_files
+from ledgerflow.llm import byte_tokens, packing, quality, secret_scan, sharding, token_files, toxicity
+from ledgerflow.llm.labelled import fold_is
 from ledgerflow.session import work_dir
 
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
@@ -51,6 +52,56 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack_table(table(spark, folder, "documents"))
 
 
+# A text that scores this much belongs to the class: toxic, or of good quality.
+THRESHOLD = 0.3
+
+
+def _scored(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Trained without the labels of every fourth document, which are kept for evaluation."""
+    return toxicity.train_toxicity(docs, labels, ~fold_is("doc_id", 4, 2))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Fitted without the labels of every fifth document, which are kept for evaluation."""
+    return quality.train_quality(docs, labels, ~fold_is("doc_id", 5, 0))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic."""
+    docs = table(spark, folder, "documents")
+    model = toxicity_model(docs, table(spark, folder, "labels"))
+    return _scored(docs, fold_is("doc_id", 4, 2), model.column("text"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    docs = table(spark, folder, "documents")
+    model = quality_model(docs, table(spark, folder, "labels"))
+    return _scored(docs, fold_is("doc_id", 5, 0), model.column("text"))
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: how many of each kind, and where."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents"))
+    kinds = [rule.name for rule in secret_scan.RULES]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(_joined(F.col("spans")), 256).alias("base_sha256"),
+        _joined(F.col("spans")).alias("spans"),
+    )
+
+
 def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents' ids written to token files, and what the files hold for each document."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizers)
