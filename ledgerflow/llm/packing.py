@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.distinct_pieces import piece_encoder
+from ledgerflow.llm.byte_tokens import encode_text, load_encoding
 from ledgerflow.session import ship_code
 
 CAPACITY = 1024
@@ -70,7 +70,7 @@ class _Packer:
         start = 0
         for length in piece_lengths(len(ids), self.capacity, self.least):
             held = self.waiting[self.capacity // length]
-            held.append((doc_id, start, length, ids[start : start + length].astype("<u4").tobytes(), len(ids)))
+            held.append((doc_id, start, length, ids[start : start + length].tobytes(), len(ids)))
             start += length
             if len(held) == self.capacity // length:
                 self._close(held)
@@ -99,7 +99,7 @@ class _Packer:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY, least: int = LEAST_PIECE
+    docs: DataFrame, rank_file: str, end_id: int, capacity: int = CAPACITY, least: int = LEAST_PIECE
 ) -> DataFrame:
     """Every document's ids, each followed by ``end_id``, packed into sequences.
 
@@ -115,13 +115,12 @@ def pack_documents(
     ship_code(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(tokenizer_file)
+        encoding = load_encoding(rank_file)
         # a range of sequence ids for each task
         packer = _Packer(TaskContext.get().partitionId() << 33, capacity, least)
         for batch in batches:
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
-                packer.add(doc_id, np.append(ids, np.uint32(end_id)))
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                packer.add(doc_id, np.array([*encode_text(encoding, text.as_py() or ""), end_id], "<u4"))
             yield packer.take()
         packer.finish()
         yield packer.take()

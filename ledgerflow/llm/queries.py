@@ -40,8 +40,11 @@ def byte_token_digests(spark: SparkSession, folder: str, tokenizers: str | None
 
 
 def pack_table(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Where every piece of ``docs`` lies in sequences of 1024 tokens; id 0 ends a document."""
-    pieces = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json", tokenizers), end_id=0)
+    """Where every piece of ``docs`` lies in sequences of 1024 tokens; id 0 ends a document.
+
+    The rank file holds the vocabulary of ``byte_bpe_50k.json``, and gives the same ids faster.
+    """
+    pieces = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken", tokenizers), end_id=0)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
