@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_tokens, packing, quality, secret_scan, sharding, token_files, toxicity
+from ledgerflow.llm import byte_tokens, near_duplicates, packing, quality, secret_scan, sharding, token_files, toxicity
 from ledgerflow.llm.labelled import fold_is
 from ledgerflow.session import work_dir
 
@@ -105,6 +105,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, and which one of each group stays."""
+    return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
+
+
 def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents' ids written to token files, and what the files hold for each document."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizers)
