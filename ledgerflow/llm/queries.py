@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_tokens, near_duplicates, packing, quality, secret_scan, sharding, token_files, toxicity
+from ledgerflow.llm import byte_tokens, near_duplicates, near_vectors, packing, posting_lists, quality, secret_scan, sharding, token_files, toxicity
 from ledgerflow.llm.labelled import fold_is
 from ledgerflow.session import work_dir
 
@@ -110,6 +110,16 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
 
 
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest vectors of every twentieth embedding."""
+    return posting_lists.nearest_by_product(table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between near-duplicate embeddings, and the groups that they form."""
+    return near_vectors.near_vector_groups(table(spark, folder, "embeddings"))
+
+
 def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents' ids written to token files, and what the files hold for each document."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizers)
