@@ -70,9 +70,9 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of the Parquet files of table ``name`` in ``folder``.
 
-    The folder is a landing folder: the table's files sit directly in it as
-    ``<name>.parquet`` or ``<name>-<n>.parquet``. Files that land later are
-    picked up by the next micro-batch. ``spread_to`` round-robins each
+    The table is a file ``<name>.parquet``, files ``<name>-<n>.parquet``, or a folder
+    of part files under either name. Files that land later are picked up by the next
+    micro-batch. ``spread_to`` round-robins each
     micro-batch over that many partitions: worth it when micro-batches hold a
     few large files (one task per row group) and the work after the read is
     CPU-heavy parsing; a stream of many files is already spread.
@@ -81,5 +81,5 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    stream = reader.parquet(os.path.join(folder, f"{name}{{.parquet,-*.parquet}}"))
     return stream.repartition(spread_to) if spread_to else stream

@@ -46,6 +46,19 @@ def _run_word_count(spark, landing, base):
     return spark.read.parquet(f"{base}/out")
 
 
+def test_stream_reads_a_table_stored_as_part_files(spark):
+    landing = _scratch()
+    t0 = dt.datetime(2026, 4, 6)
+    rows = [("feed-main", n, t0, t0, f"line {n}") for n in range(20)]
+    table = spark.createDataFrame(rows, TEXT_LINES)
+    table.repartition(4).write.parquet(os.path.join(landing, "text_lines.parquet"))
+    table.write.parquet(os.path.join(landing, "text_lines_old.parquet"))
+    out, checkpoint = os.path.join(landing, "out"), os.path.join(landing, "checkpoint")
+    writer = stream_table(spark, landing, "text_lines").writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start(out).awaitTermination(120)
+    assert sorted(r.seq for r in spark.read.parquet(out).collect()) == list(range(20))
+
+
 def test_running_word_count_per_occurrence_with_restart(spark):
     landing, base = _scratch(), _scratch()
     _feed_file(spark, landing, 0, FEED[:2])
