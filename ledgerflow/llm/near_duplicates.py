@@ -3,8 +3,8 @@
 Texts with equal shingles are one class and go on as one document. Signatures of the classes
 are cut into bands; classes that agree in a band meet in a bucket. Each bucket names its most
 typical member, the others are compared with it, and only those that end up in another group
-are compared with the rest of the bucket. So a large group of copies costs one comparison a
-copy, and no link between different texts is left out.
+are compared with the rest of the bucket. So a large group of copies costs about one comparison
+a copy, and links between less typical members are found too.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.groups import linked_groups
-from ledgerflow.llm.weighted_minhash import COMPONENTS, WORDS, mixed, overlap, shingles, signatures
+from ledgerflow.llm.weighted_minhash import COMPONENTS, mixed, overlap, shingles, signatures
 from ledgerflow.session import ship_code, work_dir
 
 SIMILARITY = 0.8
@@ -105,8 +105,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, block
     smallest doc_id) and kept (whether the document is that one), one row per doc_id.
 
     Texts without a word, null ones included, are alike and form one group. Texts of fewer than five
-    words are compared whole. Rows that repeat a doc_id are one document, with the first text
-    in order; rows without an id are left out. Other columns are ignored.
+    words are compared whole. A doc_id that is repeated with different texts gets the
+    smallest group of any of them; rows without an id are left out. Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_code(spark)
