@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from ledgerflow.schema import BRANCH_FIELDS, DEPOSIT_COLS
 
 # Text forms accepted as numbers and dates.
-LINE_INT = r"^[+-]?[0-9]+$"  # optional sign, ASCII digits
-CSV_INT = r"^-?[0-9]+$"  # optional minus, ASCII digits
-DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,4}$"
+LINE_INT = r"^[+-]?[0-9]+\z"  # optional sign, ASCII digits
+CSV_INT = r"^-?[0-9]+\z"  # optional minus, ASCII digits
+DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,4}\z"
 
 # One CSV field after a leading comma: runs of plain characters or quoted
 # sections (a quote left open runs to the end of the line). Possessive
@@ -49,7 +49,7 @@ _TOK = "_lf_tok"
 
 def line_tokens(value: Column) -> Column:
     """Tokens of a line under the line rules: trailing commas removed, split on every comma."""
-    return F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
+    return F.split(F.rtrim(value, F.lit(",")), ",", -1)
 
 
 def csv_fields(value: Column) -> Column:

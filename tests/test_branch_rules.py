@@ -72,6 +72,13 @@ def test_line_path_golden(spark):
     )
 
 
+def test_line_break_after_the_last_number_is_no_digit(spark):
+    valid = [r.value for r in _lines(spark, GOLDEN).collect()]
+    before = [r.is_valid for r in branches.parse_branch_lines(_lines(spark, valid)).collect()]
+    after = [r.is_valid for r in branches.parse_branch_lines(_lines(spark, [v + "\r" for v in valid])).collect()]
+    assert any(before) and not any(after)
+
+
 def test_line_path_reasons(spark):
     lines = _lines(
         spark,
