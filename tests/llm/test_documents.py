@@ -13,7 +13,7 @@ from ledgerflow.llm import quality, toxicity
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
 from ledgerflow.llm.secret_scan import find_secrets, find_spans, mask_secrets
 from ledgerflow.llm.sharding import fill_table, place
-from ledgerflow.llm.weighted_minhash import shingles, signatures
+from ledgerflow.llm.weighted_minhash import overlap, shingles, signatures
 from tests.conftest import spark
 
 DOCS = "doc_id long, text string, score string, kept string"
@@ -74,6 +74,31 @@ def test_near_duplicate_groups(spark):
     assert found == expected
 
 
+def test_texts_around_a_large_group_are_grouped_as_by_brute_force(spark):
+    dice = random.Random(7)
+    texts = [_words(1, 200)]
+    while len(texts) < 260:
+        # from untouched copies to barely related ones, some of them edits of edits
+        copy = list(texts[0] if dice.random() < 0.7 else dice.choice(texts))
+        for _ in range(dice.randrange(12)):
+            copy[dice.randrange(200)] = dice.choice(["other", f"new{dice.random()}"])
+        texts.append(copy)
+    sets = []
+    for words in texts:
+        _, value, count = shingles([" ".join(words).encode()])
+        sets.append((value, count))
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if group[a] != group[b] and overlap(sets[a], sets[b]) >= 0.8:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 20
+    docs = spark.createDataFrame([(n, " ".join(words), "", "") for n, words in enumerate(texts)], DOCS)
+    found = {row.doc_id: row.group_id for row in near_duplicate_groups(docs, block=16).collect()}
+    assert found == dict(enumerate(group))
+
+
 def test_no_documents_have_no_groups(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
