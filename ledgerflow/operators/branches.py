@@ -19,19 +19,16 @@ from ledgerflow.schema import BRANCH_FIELDS, DEPOSIT_COLS, SENTINEL_CITY
 SCAN_COLUMNS = BRANCH_FIELDS
 
 
-def mark_first_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_first``: whether the row is its source file's first line (lowest line_no).
+def mark_first_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``is_first`` to parsed rows of ``lines``: whether the row is its source file's first line (lowest line_no).
 
-    The per-file minimum is a partial aggregate (one row per file) joined back on
-    source_file; adaptive execution broadcasts it when it is small and splits a
-    skewed file across tasks otherwise.
+    The first line of each file is found by a partial aggregate over two columns and
+    joined on file and line number, so a file that holds most lines is spread over all
+    tasks. Callers parse first and drop the text, which then never crosses the network.
     """
-    firsts = lines.groupBy("source_file").agg(F.min("line_no").alias("_lf_first_no"))
-    return (
-        lines.join(firsts, "source_file", "left")
-        .withColumn("is_first", F.col("line_no") == F.col("_lf_first_no"))
-        .drop("_lf_first_no")
-    )
+    firsts = lines.groupBy("source_file").agg(F.min("line_no").alias("line_no")).withColumn("_lf_first", F.lit(True))
+    marked = rows.join(firsts, ["source_file", "line_no"], "left")
+    return marked.withColumn("is_first", F.coalesce("_lf_first", F.lit(False))).drop("_lf_first")
 
 
 def csv_scan(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -47,9 +44,8 @@ def csv_scan(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 def csv_branch_scan(lines: DataFrame) -> DataFrame:
     """The CSV scan over a table of lines (``source_file``, ``line_no``, ``value``)."""
-    marked = mark_first_lines(lines.select("source_file", "line_no", "value"))
-    kept = csv_scan(marked.filter(~F.col("is_first")))
-    return kept.select(*SCAN_COLUMNS)
+    kept = csv_scan(lines.select("source_file", "line_no", "value")).select("source_file", "line_no", *SCAN_COLUMNS)
+    return mark_first_lines(kept, lines).filter(~F.col("is_first")).select(*SCAN_COLUMNS)
 
 
 def validate_branches(scanned: DataFrame, allow_blank_acquired: bool = False) -> DataFrame:
@@ -136,12 +132,13 @@ def branch_line_quarantine(lines: DataFrame) -> DataFrame:
 def csv_outcomes(lines: DataFrame) -> DataFrame:
     """CSV-path outcome of every line: ``skipped``, ``dropped``, ``invalid`` or ``valid`` with a reason.
 
-    Adds ``csv_outcome`` and ``csv_reason`` to the input columns.
+    Replaces the text, ``value``, by ``csv_outcome`` and ``csv_reason``.
     """
-    marked = mark_first_lines(lines)
-    scanned = scan_csv(marked, "value")
+    others = [c for c in lines.columns if c != "value"]
+    scanned = scan_csv(lines, "value")
     _, _, date_reason = date_checks(F.col("established_date"), F.col("acquired_date"))
-    with_dates = scanned.withColumn("_lf_date_reason", date_reason)
+    reasons = scanned.select(*others, "scan_reason", date_reason.alias("_lf_date_reason"))
+    marked = mark_first_lines(reasons, lines)
     outcome = (
         F.when(F.col("is_first"), F.lit("skipped"))
         .when(F.col("scan_reason").isNotNull(), F.lit("dropped"))
@@ -153,8 +150,7 @@ def csv_outcomes(lines: DataFrame) -> DataFrame:
         .when(F.col("scan_reason").isNotNull(), F.col("scan_reason"))
         .otherwise(F.col("_lf_date_reason"))
     )
-    out = with_dates.withColumn("csv_outcome", outcome).withColumn("csv_reason", reason)
-    return out.select(*lines.columns, "csv_outcome", "csv_reason")
+    return marked.select(*others, outcome.alias("csv_outcome"), reason.alias("csv_reason"))
 
 
 def csv_scan_rejects(lines: DataFrame) -> DataFrame:
@@ -166,12 +162,10 @@ def csv_scan_rejects(lines: DataFrame) -> DataFrame:
 
 def path_outcome_matrix(lines: DataFrame) -> DataFrame:
     """Line counts for each combination of CSV-path outcome and line-path outcome."""
-    csv = csv_outcomes(lines.select("line_id", "source_file", "line_no", "value"))
-    both = parse_lines(csv, "value")
-    return both.groupBy(
-        "csv_outcome",
-        F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("invalid")).alias("line_outcome"),
-    ).agg(F.count(F.lit(1)).alias("lines"))
+    line_outcome = F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("invalid")).alias("line_outcome")
+    parsed = parse_lines(lines.select("source_file", "line_no", "value"), "value")
+    both = csv_outcomes(parsed.select("source_file", "line_no", "value", line_outcome))
+    return both.groupBy("csv_outcome", "line_outcome").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def raw_index_documents(lines: DataFrame) -> DataFrame:

@@ -64,10 +64,11 @@ def min_after_in_key(
     """
     keys = list(keys)
     with_bucket = df.withColumn(_B, F.floor(F.col(order_col) / bucket_width))
-    inner = Window.partitionBy(*keys, _B).orderBy(order_col).rangeBetween(1, Window.unboundedFollowing)
+    # from the largest down, so that every frame only grows and the minimum is kept in one pass
+    inner = Window.partitionBy(*keys, _B).orderBy(F.col(order_col).desc()).rangeBetween(Window.unboundedPreceding, -1)
     scanned = with_bucket.withColumn("_lf_in", F.min(value_col).over(inner))
     edge = with_bucket.groupBy(*keys, _B).agg(F.min(value_col).alias("_lf_edge"))
-    outer = Window.partitionBy(*keys).orderBy(_B).rangeBetween(1, Window.unboundedFollowing)
+    outer = Window.partitionBy(*keys).orderBy(F.col(_B).desc()).rangeBetween(Window.unboundedPreceding, -1)
     carry = edge.withColumn("_lf_carry", F.min("_lf_edge").over(outer)).select(*keys, _B, "_lf_carry")
     joined = scanned.join(carry, [*keys, _B], "left")
     return joined.withColumn(out, F.least("_lf_in", "_lf_carry")).drop("_lf_in", "_lf_carry", _B)

@@ -26,8 +26,11 @@ def is_header(value) -> F.Column:
 
 def source_file_summary(lines: DataFrame) -> DataFrame:
     """One health row per delivered file: size, headers, arrival span and parser acceptance."""
-    outcomes = csv_outcomes(lines.select("line_id", "source_file", "line_no", "arrived_at", "value"))
-    both = parse_lines(outcomes, "value").withColumn("_lf_header", is_header("value"))
+    keys = ("source_file", "line_no", "arrived_at", "value")
+    parsed = parse_lines(lines.select(*keys), "value")
+    both = csv_outcomes(
+        parsed.select(*keys, "is_valid", is_header("value").alias("_lf_header"), F.col("value").alias("_lf_text"))
+    )
     return both.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("_lf_header"), 1)).alias("header_lines"),
@@ -36,7 +39,7 @@ def source_file_summary(lines: DataFrame) -> DataFrame:
         F.max("arrived_at").alias("last_arrival"),
         F.count(F.when(F.col("csv_outcome") == "valid", 1)).alias("csv_valid"),
         F.count(F.when(F.col("is_valid"), 1)).alias("line_valid"),
-        F.count_distinct("value").alias("distinct_values"),
+        F.count_distinct("_lf_text").alias("distinct_values"),
     )
 
 

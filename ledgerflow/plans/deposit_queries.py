@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.branch_rules import parse_lines
 from ledgerflow.operators import branches, totals
 from ledgerflow.schema import DEPOSIT_COLS
 from ledgerflow.sources.tables import branch_lines
@@ -43,8 +44,7 @@ def project_city_deposits(spark: SparkSession, folder: str) -> DataFrame:
 
 def windowed_city_totals(spark: SparkSession, folder: str, window: str = "10 milliseconds") -> DataFrame:
     """Per-city sums in tumbling windows of arrival time, sentinel included."""
-    lines = branch_lines(spark, folder).select("line_id", "arrived_at", "value")
-    parsed = branches.parse_branch_lines(lines).join(lines.select("line_id", "arrived_at"), "line_id")
+    parsed = parse_lines(branch_lines(spark, folder).select("arrived_at", "value"), "value")
     projected = branches.project_city_deposits(parsed, keep=("arrived_at",))
     return totals.windowed_city_totals(projected, "arrived_at", window)
 

@@ -22,9 +22,9 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_city_totals(spark: SparkSession, folder: str, window: str = "10 milliseconds") -> DataFrame:
-    """Run the deposit stream into the index; return the windowed totals the index holds."""
+    """Run the deposit stream into the index, printing the totals; return the windowed totals the index holds."""
     base = work_dir(spark, "stream_city_totals")
-    q = deposits.stream_city_totals(_stream(spark, folder, "branch_lines"), f"{base}/index", f"{base}/checkpoint", window)
+    q = deposits.stream_city_totals(_stream(spark, folder, "branch_lines"), f"{base}/index", f"{base}/checkpoint", window, console=True)
     run_until_done(q)
     return deposits.index_city_totals(spark, f"{base}/index", window)
 
@@ -33,7 +33,7 @@ def stream_line_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every raw deposit line as text; return the archive read back."""
     base = work_dir(spark, "stream_line_archive")
     run_until_done(deposits.archive_lines(_stream(spark, folder, "branch_lines"), f"{base}/archive", f"{base}/checkpoint"))
-    return read_lines_exact(spark, f"{base}/archive/part-*")
+    return read_lines_exact(spark, f"{base}/archive")
 
 
 def hourly_city_totals(spark: SparkSession, folder: str, window: str = "1 hour") -> DataFrame:
@@ -51,10 +51,10 @@ def processing_time_city_totals(spark: SparkSession, folder: str, window: str =
 
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the running word count over the feed; return every emitted (word, count) row."""
+    """Run the running word count over the feed, printing every emitted (word, count) row; return them all."""
     base = work_dir(spark, "running_word_count")
     q = words.running_word_count(
-        spark, _stream(spark, folder, "text_lines"), f"{base}/out", f"{base}/state", f"{base}/checkpoint"
+        spark, _stream(spark, folder, "text_lines"), f"{base}/out", f"{base}/state", f"{base}/checkpoint", console=True
     )
     run_until_done(q)
     return spark.read.parquet(f"{base}/out").select("word", "count")

@@ -59,10 +59,13 @@ def stream_city_totals(
     windowed = totals.windowed_city_totals(projected, "arrived_at", window)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
+        if console:
+            batch.persist()
         docs = documents.city_index_documents(batch)
         bulk_index.write_bulk_requests(docs, f"{index_path}/batch_id={batch_id}", index, doc_type, flush)
         if console:
             print_lines(batch.select(tuple_text(F.col("city"), *[F.col(c) for c in DEPOSIT_COLS])))
+            batch.unpersist()
 
     writer = windowed.writeStream.outputMode("update").foreachBatch(deliver).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

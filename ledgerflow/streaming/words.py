@@ -102,10 +102,10 @@ def windowed_word_counts(
     depend on micro-batch boundaries. ``watermark`` (on sender time) bounds
     state for endless streams and should exceed window plus lateness.
     """
-    stamped = lines.filter(F.col("sent_at").isNotNull()).withColumn("_lf_w", F.window("sent_at", window))
+    # the window inherits the watermark only if that is set first; without it, no state is ever freed
+    timed = lines.withWatermark("sent_at", watermark) if watermark else lines
+    stamped = timed.filter(F.col("sent_at").isNotNull()).withColumn("_lf_w", F.window("sent_at", window))
     on_time = stamped.filter(F.col("received_at") <= F.col("_lf_w.end") + F.expr(f"INTERVAL {lateness}"))
-    if watermark:
-        on_time = on_time.withWatermark("sent_at", watermark)
     toks = on_time.select("_lf_w", F.explode(word_tokens(F.col("value"))).alias("word"))
     counts = toks.groupBy("_lf_w", "word").agg(F.count(F.lit(1)).alias("count")).select(
         F.col("_lf_w.start").alias("window_start"), F.col("_lf_w.end").alias("window_end"), "word", "count"

@@ -175,3 +175,11 @@ def test_sender_receives_bounded_idempotent_requests(spark, tmp_path):
     actions = [json.loads(line) for line in lines[0::2]]
     assert sorted(a["index"]["_id"] for a in actions) == sorted(f"c{i}|0" for i in range(35))
     assert all(a["index"]["_type"] == "deposits-bycity" for a in actions)
+
+
+def test_bodies_may_start_with_any_json_whitespace(spark):
+    body = '{"city": "Troy", ' + ", ".join(f'"{c}": "1"' for c in DEPOSITS) + "}"
+    rows = [("a", "\n\t " + body), ("b", "\n[1]"), ("c", '"{"'), ("d", None), ("e", "{}")]
+    parsed = documents.parse_city_documents(spark.createDataFrame(rows, "doc_id string, body string"))
+    found = {r.doc_id: r.status for r in parsed.collect()}
+    assert found == {"a": "ok", "b": "malformed", "c": "malformed", "d": "malformed", "e": "incomplete"}

@@ -44,3 +44,18 @@ def test_jobs_over_text_folders(spark):
     q = words.word_count_job(spark, folder_lines(spark, feed), os.path.join(work, "words"), available_now=True)
     run_until_done(q)
     assert spark.read.parquet(os.path.join(work, "words", "out")).filter("word = 'acme'").count() == len(GOLDEN) - 1
+
+
+def test_windowed_totals_read_the_lines_once(spark):
+    plan = _plan(deposit_queries.windowed_city_totals(spark, tables("sf0.01")))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_first_lines_are_found_without_moving_the_text(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rejects = deposit_queries.csv_scan_rejects(spark, tables("sf0.01"))
+        join = next(line for line in _plan(rejects).splitlines() if "Join" in line)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "source_file" in join and "line_no" in join
