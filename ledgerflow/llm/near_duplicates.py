@@ -176,8 +176,10 @@ smallest doc_id) and kept (whether the document is that one), one row per doc_id
     def verified(pairs: DataFrame) -> DataFrame:
         texts = own.select("doc_id", "text")
         pairs = stored("pairs", pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        # each side fetches its texts by itself: while the pairs are few, no other texts are moved
         one = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
-        both = one.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two")), "b")
+        two = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two")), "b")
+        both = one.join(two, ["a", "b"])
         return stored("links", both.select("a", "b", "one", "two").mapInArrow(_compare(similarity), "a long, b long"))
 
     links = verified(pairs)
