@@ -136,9 +136,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, block
 
     Two texts are linked if the weighted Jaccard similarity of their five-word shingles is at
     least ``similarity``; a group is what links reach. Returns doc_id, group_id (the group's
-smallest doc_id) and kept (whether the document is that one), one row per doc_id.
+    smallest doc_id) and kept (whether the document is that one), one row per doc_id.
     ``block`` is about how many members of a bucket are held and compared at a time.
- (whether the document is that one), one row per doc_id.
 
     Texts without a word, null ones included, are alike and form one group. Texts of fewer than five
     words are compared whole. A doc_id that is repeated with different texts gets the
@@ -170,13 +169,13 @@ smallest doc_id) and kept (whether the document is that one), one row per doc_id
     # the member whose buckets hold most others is the most typical one
     mass = shared.groupBy("doc_id").agg(F.sum("count").alias("mass"))
     weighed = stored("weighed", shared.join(mass, "doc_id").select("bucket", "doc_id", "mass"))
+    # whole texts are moved once, to keep those that meet another one; all comparisons read these
+    texts = stored("texts", own.join(weighed.select("doc_id").distinct(), "doc_id", "left_semi"))
     typical = weighed.groupBy("bucket").agg(F.max_by("doc_id", F.struct("mass", -F.col("doc_id"))).alias("typical"))
     pairs = weighed.join(typical, "bucket").where("doc_id <> typical").select(F.col("doc_id").alias("a"), F.col("typical").alias("b"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        texts = own.select("doc_id", "text")
         pairs = stored("pairs", pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        # each side fetches its texts by itself: while the pairs are few, no other texts are moved
         one = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
         two = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two")), "b")
         both = one.join(two, ["a", "b"])
@@ -189,14 +188,15 @@ smallest doc_id) and kept (whether the document is that one), one row per doc_id
     open_ = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members"))
     unsettled = stored("unsettled", placed.join(open_.where("low <> high").select("bucket", "members"), "bucket"))
     # shingles that only one of these texts has are in common with none of the others
-    listed = own.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+    listed = texts.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
     listed = listed.mapInArrow(_listed, "shingle long, key long, n long")
     single = listed.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("key").alias("key"), F.min("n").alias("n"))
     alone = single.where("texts = 1").groupBy("key").agg(F.sum("n").alias("alone"))
-    bounded = classes.join(alone, "key", "left").withColumn("common", F.expr("shingles - coalesce(alone, 0)"))
+    bounded = classes.select("doc_id", "key", "shingles").join(alone, "key", "left").withColumn("common", F.expr("shingles - coalesce(alone, 0)"))
     bounded = bounded.where(F.try_divide("common", "shingles") >= similarity)
     member = F.struct("doc_id", "group", "signature", "shingles", "common")
-    blocks = unsettled.join(bounded.select("doc_id", "signature", "shingles", "common"), "doc_id").withColumn(
+    blocks = unsettled.join(bounded.select("doc_id", "shingles", "common"), "doc_id")
+    blocks = blocks.join(classes.select("doc_id", "signature"), "doc_id").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / block))
     )
     blocks = stored("blocks", blocks.groupBy("bucket", "block").agg(F.collect_list(member).alias("members")))
