@@ -118,14 +118,21 @@ def city_totals_lines(totals: DataFrame) -> DataFrame:
 
 
 def branch_line_quarantine(lines: DataFrame) -> DataFrame:
-    """Line-rule outcome of every line: status ``valid`` or ``rejected`` and the first failed rule."""
-    parsed = parse_lines(lines.select("line_id", "source_file", "line_no", "value"), "value")
+    """Line-rule outcome of every line: status ``valid`` or ``rejected`` and the first failed rule.
+
+    Valid lines carry their record, rejected ones their unchanged text, ``value``.
+    """
+    parsed = parse_lines(lines.select("line_id", "source_file", "line_no", "arrived_at", "value"), "value")
+    valid = F.col("is_valid")
     return parsed.select(
         "line_id",
         "source_file",
         "line_no",
-        F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
         "reason",
+        "arrived_at",
+        *[F.when(valid, F.col(c)).alias(c) for c in BRANCH_FIELDS],
+        F.when(~valid, F.col("value")).alias("value"),
     )
 
 

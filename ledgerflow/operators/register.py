@@ -41,6 +41,15 @@ def latest_filings(filings: DataFrame, as_of=None) -> DataFrame:
     return latest.select(*[F.col(f"_lf_rec.{c}").alias(c) for c in _REC], "filings")
 
 
+def merge_latest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The register after the filings behind ``fresh`` (both as :func:`latest_filings` returns them)."""
+    rec = F.struct(*[F.col(c) for c in _REC])
+    merged = stored.unionByName(fresh).groupBy(*KEY).agg(
+        F.max_by(rec, F.struct("arrived_at", "line_id")).alias("_lf_rec"), F.sum("filings").alias("filings")
+    )
+    return merged.select(*[F.col(f"_lf_rec.{c}").alias(c) for c in _REC], "filings")
+
+
 def change_history(filings: DataFrame, bucket: str = "hour") -> DataFrame:
     """Versions of each branch's deposits with validity intervals.
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.branch_rules import parse_lines
 from ledgerflow.operators import branches, totals
 from ledgerflow.schema import DEPOSIT_COLS
+from ledgerflow.session import work_dir
+from ledgerflow.sinks.files import routed
 from ledgerflow.sources.tables import branch_lines
 
 
@@ -93,8 +95,9 @@ def city_year_deposits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def branch_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Line-rule status and first failed rule of every line."""
-    return branches.branch_line_quarantine(branch_lines(spark, folder))
+    """Line-rule status and first failed rule of every line; records and rejected lines are stored apart."""
+    lines = routed(branches.branch_line_quarantine(branch_lines(spark, folder)), work_dir(spark, "branch_records"))
+    return lines.select("line_id", "source_file", "line_no", "status", "reason")
 
 
 def csv_scan_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import geo, register
 from ledgerflow.schema import BRANCH_FIELDS, DEPOSIT_COLS
-from ledgerflow.sources.tables import branch_lines
+from ledgerflow.session import work_dir
+from ledgerflow.sources.tables import branch_lines, stream_table
+from ledgerflow.streaming.common import run_until_done
+from ledgerflow.streaming.register import maintain_register, stored_register
 
 
 def current_register(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -14,8 +17,11 @@ def current_register(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 
 def branch_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The register: latest valid filing per (institution, branch number) with its filing count."""
-    return current_register(spark, folder).select(*BRANCH_FIELDS, "line_id", "arrived_at", "filings")
+    """The stored register after merging all lines: latest valid filing per (institution, branch number), filing count."""
+    base = work_dir(spark, "branch_register")
+    lines = stream_table(spark, folder, "branch_lines", spread_to=spark.sparkContext.defaultParallelism)
+    run_until_done(maintain_register(lines, f"{base}/table", f"{base}/checkpoint"))
+    return stored_register(spark, f"{base}/table").select(*BRANCH_FIELDS, "line_id", "arrived_at", "filings")
 
 
 def branch_register_as_of(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

@@ -1,0 +1,69 @@
+"""A keyed table over plain Parquet files that takes merges and survives stops.
+
+Rows are split into parts by a hash of their key. A merge rewrites only the parts that
+its changes touch, under a new version folder, and then commits a small list that says
+in which version each part lies. A stop before the commit leaves the table as it was;
+a merge whose version is committed already does nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgerflow.sinks.files import committed_versions
+
+PARTS = 64
+
+
+def _places(spark: SparkSession, path: str, before: int | None = None) -> dict[int, int]:
+    """The version that holds each part (at most one entry a part)."""
+    versions = [v for v in committed_versions(spark, f"{path}/places") if before is None or v < before]
+    if not versions:
+        return {}
+    return {row.part: row.version for row in spark.read.parquet(f"{path}/places/v={versions[-1]}").collect()}
+
+
+def _rows(spark: SparkSession, path: str, schema: StructType, places: dict[int, int]) -> DataFrame:
+    folders = [f"{path}/rows/v={version}/part={part}" for part, version in sorted(places.items())]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table's rows as of its last committed merge."""
+    return _rows(spark, path, schema, _places(spark, path))
+
+
+def merge_keyed(
+    path: str,
+    changes: DataFrame,
+    version: int,
+    key: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    parts: int = PARTS,
+) -> None:
+    """Merge ``changes`` into the table at ``path`` as ``version``, once.
+
+    ``combine`` takes the stored rows of the touched parts and the changes, and returns what
+    these parts hold afterwards, with the same columns. Versions must grow from merge to
+    merge; the batch ids of a stream do. ``parts`` must stay the same for a table.
+    """
+    spark = changes.sparkSession
+    if version in committed_versions(spark, f"{path}/places"):
+        return
+    part = F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int").alias("part")
+    staged = f"{path}/changes/v={version}"
+    changes.write.mode("overwrite").parquet(staged)
+    schema = changes.schema
+    changes = spark.read.schema(schema).parquet(staged)
+    touched = {row.part for row in changes.select(part).distinct().collect()}
+    places = _places(spark, path, before=version)
+    old = _rows(spark, path, schema, {p: v for p, v in places.items() if p in touched})
+    merged = combine(old, changes).select(*schema.names)
+    merged.select("*", part).write.mode("overwrite").partitionBy("part").parquet(f"{path}/rows/v={version}")
+    places |= dict.fromkeys(touched, version)
+    listed = spark.createDataFrame(sorted(places.items()), "part int, version long")
+    listed.coalesce(1).write.mode("overwrite").parquet(f"{path}/places/v={version}")

@@ -18,6 +18,7 @@ from ledgerflow.schema import DEPOSIT_COLS
 from ledgerflow.sinks import bulk_index
 from ledgerflow.sinks.files import committed_versions
 from ledgerflow.sinks.text import print_lines
+from ledgerflow.sources.csv_files import placed_lines, without_first_lines
 from ledgerflow.streaming.common import run_until_done, upsert_batches
 
 
@@ -147,20 +148,13 @@ def incremental_city_totals(
     stored totals as a new version ``totals_path/v=N``, built from the latest
     committed version before N; a replayed batch rebuilds the same version.
     """
-    reader = (
-        spark.readStream.option("header", True)
-        .option("sep", "\u001f")
-        .option("quote", "")
-        .option("escape", "")
-        .option("columnNameOfCorruptRecord", "_lf_whole")
-        .schema("value STRING, _lf_whole STRING")
-    )
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.csv(csv_folder).select(F.coalesce("_lf_whole", "value", F.lit("")).alias("value"))
+    lines = placed_lines(reader.text(csv_folder))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        scanned = branches.validate_branches(branches.csv_scan(batch))
+        scanned = branches.validate_branches(branches.csv_scan(without_first_lines(batch)))
         fresh = totals.city_deposit_totals(branches.project_city_deposits(scanned))
         earlier = [v for v in committed_versions(spark, totals_path) if v < batch_id]
         if earlier:
