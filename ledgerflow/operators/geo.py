@@ -1,12 +1,10 @@
 """Geographic service clusters of branches.
 
-Branches are binned into square cells of ``cell_degrees``. Occupied cells that
-touch (sharing a side or a corner) belong to one cluster: the cluster is a
-connected component of the occupied-cell grid, found with the same
-large-star/small-star rounds as the entity links. Each cell has at most eight
-neighbours, so the edge list grows with the number of occupied cells, never
-with pairs of branches. Branches with missing coordinates (0 latitude or 0
-longitude) are left unclustered.
+Branches are binned into square cells of ``cell_degrees``. Every cell joins the cell with
+most branches among itself and the eight cells around it, and cells that join the same one
+form a cluster. A cluster therefore never reaches beyond three cells either way, however
+densely a country is covered. Branches with missing coordinates (0 latitude or 0 longitude)
+are left unclustered.
 """
 
 from __future__ import annotations
@@ -14,57 +12,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.entities import connected_components, written
+from ledgerflow.operators.entities import written
 from ledgerflow.session import work_dir
 
 _OFFSET = 1 << 20  # keeps cell indexes non-negative before packing them into one long
 
 
-def _cell_id(lat_idx: F.Column, lon_idx: F.Column) -> F.Column:
-    return (lat_idx + _OFFSET) * F.lit(1 << 32) + (lon_idx + _OFFSET)
+def _cell_id(row: F.Column, column: F.Column) -> F.Column:
+    return (row + _OFFSET) * F.lit(1 << 32) + (column + _OFFSET)
 
 
 def branch_geo_clusters(register: DataFrame, cell_degrees: float = 0.5) -> DataFrame:
     """Cluster of every located register branch, with the cluster's size, deposits and centre.
 
     Output: institution_name, branch_number, latitude, longitude, cluster_id
-    (the smallest cell id of the cluster), cluster_branches,
+    (the id of the cell that the cluster's cells join), cluster_branches,
     cluster_deposits2016, cluster_latitude, cluster_longitude (mean position).
+    Of equally full cells, the one with the smallest id is joined.
     """
-    # written once: the cells, the cell graph and the assignment all read it
+    row, column = (F.floor(F.col(c) / cell_degrees) for c in ("latitude", "longitude"))
     located = register.filter((F.col("latitude") != 0) & (F.col("longitude") != 0)).select(
-        "institution_name",
-        "branch_number",
-        "latitude",
-        "longitude",
-        "deposits2016",
-        F.floor(F.col("latitude") / cell_degrees).alias("_lf_i"),
-        F.floor(F.col("longitude") / cell_degrees).alias("_lf_j"),
+        "institution_name", "branch_number", "latitude", "longitude", "deposits2016", _cell_id(row, column).alias("cell")
     )
+    # written once: the cells, their offers and the result all read it
     located = written(located, work_dir(register.sparkSession, "located_branches"))
-    cells = located.select("_lf_i", "_lf_j").distinct()
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    around = cells.select("_lf_i", "_lf_j", F.explode(offsets).alias("_lf_o")).select(
-        _cell_id(F.col("_lf_i"), F.col("_lf_j")).alias("u"),
-        (F.col("_lf_i") + F.col("_lf_o.a")).alias("_lf_ni"),
-        (F.col("_lf_j") + F.col("_lf_o.b")).alias("_lf_nj"),
-    )
-    occupied = cells.select(F.col("_lf_i").alias("_lf_ni"), F.col("_lf_j").alias("_lf_nj"))
-    edges = around.join(occupied, ["_lf_ni", "_lf_nj"]).select(
-        "u", _cell_id(F.col("_lf_ni"), F.col("_lf_nj")).alias("v")
-    )
-    comps = connected_components(edges).select(F.col("node").alias("_lf_cell"), F.col("component").alias("cluster_id"))
-    with_cell = located.withColumn("_lf_cell", _cell_id(F.col("_lf_i"), F.col("_lf_j")))
-    assigned = with_cell.join(comps, "_lf_cell", "left").withColumn(
-        "cluster_id", F.coalesce("cluster_id", "_lf_cell")
+    cells = located.groupBy("cell").agg(
+        F.count(F.lit(1)).alias("branches"),
+        F.sum("deposits2016").alias("deposits"),
+        F.sum("latitude").alias("latitudes"),
+        F.sum("longitude").alias("longitudes"),
     )
-    stats = assigned.groupBy("cluster_id").agg(
-        F.count(F.lit(1)).alias("cluster_branches"),
-        F.sum("deposits2016").cast("bigint").alias("cluster_deposits2016"),
-        F.avg("latitude").alias("cluster_latitude"),
-        F.avg("longitude").alias("cluster_longitude"),
+    # every cell offers itself to the cells around it, so no cell gets more than nine offers
+    steps = F.array(*[F.lit(down * (1 << 32) + right) for down in (-1, 0, 1) for right in (-1, 0, 1)])
+    offers = cells.select("cell", "branches", F.explode(steps).alias("step"))
+    offers = offers.select((F.col("cell") + F.col("step")).alias("to"), F.struct("branches", -F.col("cell")).alias("offer"), "cell")
+    joined = offers.groupBy(F.col("to").alias("cell")).agg(F.max_by("cell", "offer").alias("cluster_id"))
+    placed = cells.join(joined, "cell")
+    clusters = placed.groupBy("cluster_id").agg(
+        F.sum("branches").alias("cluster_branches"),
+        F.sum("deposits").cast("bigint").alias("cluster_deposits2016"),
+        (F.sum("latitudes") / F.sum("branches")).alias("cluster_latitude"),
+        (F.sum("longitudes") / F.sum("branches")).alias("cluster_longitude"),
     )
-    return assigned.join(stats, "cluster_id").select(
+    of_cell = placed.select("cell", "cluster_id").join(clusters, "cluster_id")
+    return located.join(of_cell, "cell").select(
         "institution_name",
         "branch_number",
         "latitude",

@@ -121,21 +121,22 @@ def test_entity_links_match_union_find(spark):
     assert got == want
 
 
-def test_geo_clusters_are_connected_cells(spark):
-    folder = tables("sf0.01")
-    out = register_queries.branch_geo_clusters(spark, folder, 0.5).toPandas()
-    cells = {(math.floor(a / 0.5), math.floor(b / 0.5)) for a, b in zip(out.latitude, out.longitude)}
-    cluster_of = {}
-    for a, b, c in zip(out.latitude, out.longitude, out.cluster_id):
-        cell = (math.floor(a / 0.5), math.floor(b / 0.5))
-        assert cluster_of.setdefault(cell, c) == c
-    for (i, j), c in cluster_of.items():
-        for di in (-1, 0, 1):
-            for dj in (-1, 0, 1):
-                if (i + di, j + dj) in cells:
-                    assert cluster_of[(i + di, j + dj)] == c
-    sizes = out.groupby("cluster_id").size()
-    assert (out.groupby("cluster_id").cluster_branches.first() == sizes).all()
+def test_geo_clusters_gather_around_the_fullest_cells(spark):
+    out = register_queries.branch_geo_clusters(spark, tables("sf0.01"), 0.5).toPandas()
+    out["cell"] = [(math.floor(a / 0.5), math.floor(b / 0.5)) for a, b in zip(out.latitude, out.longitude)]
+    branches_in = out.groupby("cell").size().to_dict()
+
+    def fullest(cell):
+        around = [(cell[0] + i, cell[1] + j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+        return min((c for c in around if c in branches_in), key=lambda c: (-branches_in[c], c))
+
+    centre = out.cell.map(fullest)
+    assert (out.groupby("cluster_id").size().sort_values().to_numpy() == centre.value_counts().sort_values().to_numpy()).all()
+    for _, cluster in out.assign(centre=centre).groupby("cluster_id"):
+        assert cluster.centre.nunique() == 1
+        assert (cluster.cluster_branches == len(cluster)).all()
+        assert (cluster.cluster_deposits2016 == cluster.cluster_deposits2016.iloc[0]).all()
+        assert math.isclose(cluster.cluster_latitude.iloc[0], cluster.latitude.mean(), rel_tol=1e-6)
 
 
 def test_float_text_is_shortest_round_trip(spark):
