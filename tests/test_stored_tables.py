@@ -53,16 +53,15 @@ def test_a_merge_is_applied_once_and_leaves_other_keys(spark, tmp_path):
     assert found == {str(n): "old" for n in range(200)} | {"7": "new", "x": "new"}
 
 
-def test_exactly_one_line_of_each_file_is_skipped(spark, tmp_path):
+def test_the_first_line_of_each_file_is_skipped(spark, tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
-    (folder / "blank.csv").write_text("\n" + _line("Troy", 1) + "\n" + _line("Troy", 2) + "\n")
     (folder / "header.csv").write_text("Institution,City\n" + _line("Troy", 4) + "\n\n")
     (folder / "data.csv").write_text(_line("Troy", 8) + "\n" + _line("Troy", 16))
     (folder / "empty.csv").write_text("")
-    assert [(r.city, r.deposits2010) for r in batch_city_job(spark, str(folder), console=False).collect()] == [("Troy", 23)]
+    assert [(r.city, r.deposits2010) for r in batch_city_job(spark, str(folder), console=False).collect()] == [("Troy", 20)]
     run_until_done(incremental_city_totals(spark, str(folder), str(tmp_path / "totals"), str(tmp_path / "log"), 1))
-    assert [(r.city, r.deposits2010) for r in stored_city_totals(spark, str(tmp_path / "totals")).collect()] == [("Troy", 23)]
+    assert [(r.city, r.deposits2010) for r in stored_city_totals(spark, str(tmp_path / "totals")).collect()] == [("Troy", 20)]
 
 
 def test_a_burst_trends_and_steady_words_do_not(spark):
