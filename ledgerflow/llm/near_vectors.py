@@ -1,12 +1,16 @@
 """Near-duplicate vectors by cosine, found by refining a neighbour graph (NN-descent).
 
-Vectors within half the linking angle of a representative are all linked to each other, so a
-dense group goes on as its representative. The graph of representatives starts from vectors
-that fall on the same sides of random planes. In each round a vector's neighbours are compared
-with each other, because neighbours of neighbours are often neighbours. A list keeps its
-nearest members and, beyond them, all that may hold a link, so it grows where it is saturated.
-An audit compares some representatives with all others and adds rounds while links are missing.
-At last the members of neighbouring representatives are compared exactly.
+Equal vectors go on as one. Each vector keeps a short list of its nearest others. In each round
+new candidates come from vectors that fall on the same sides of random planes, and from comparing
+a vector's neighbours with each other, because neighbours of neighbours are often neighbours.
+
+Some vectors get an invented partner just inside the linking angle, so there always are links to
+look for. Rounds go on until the lists of these vectors hold nearly all their links. If they never
+do, all vectors are compared.
+
+A list full of links may have left some out. Vectors with such lists are dense: they are compared
+with each other exactly, in blocks of bounded size. Blocks lie around pivots, so that most pairs of
+blocks are known to be too far apart, or so close that all their vectors are linked.
 """
 
 from __future__ import annotations
@@ -24,147 +28,241 @@ from ledgerflow.session import ship_code, work_dir
 
 COSINE = 0.95
 LIST = 10
-ROUNDS = (2, 8)
-AUDITED = 200
+ROUNDS = 8
+AUDITED = 400
 RECALL = 0.99
-# Vectors that are neighbours in the order of their signs and are compared at the start.
-BLOCK = 200
+# Vectors that are neighbours in the order of their signs and are compared with each other.
+BLOCK = 500
+# The most vectors on either side of an exact comparison, and the most pivots.
+TILE = 2_000
+PIVOTS = 256
 EDGES = "a long, b long, cosine double"
 
 
-def _unit(x: np.ndarray) -> np.ndarray:
+def _unit(column) -> np.ndarray:
+    x = stacked(column)
     x = x / np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            yield pa.record_batch({"vec_id": batch["vec_id"], "v": pa.array(list(_unit(stacked(batch["embedding"]))))})
-
-
-def _signs(seed: int, planes: int):
+def _signs(seed: int, planes: int = 48):
     """Adds ``code``: on which side of each of ``planes`` random planes a vector lies."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                x = stacked(batch["v"])
+                x = _unit(batch["v"])
                 sides = x @ np.random.default_rng(seed).normal(size=(x.shape[1], planes)) > 0
                 yield batch.append_column("code", pa.array(sides @ (1 << np.arange(planes)[::-1]), pa.int64()))
 
     return sign
 
 
-def _edges(ids: np.ndarray, x: np.ndarray, most: int, least: float) -> pa.RecordBatch:
-    """Each vector's ``most`` nearest others among ``x``, and all others from ``least`` on."""
-    cosine = x @ x.T
-    np.fill_diagonal(cosine, -2)
-    n = min(most, len(ids) - 1)
-    bound = np.partition(cosine, len(ids) - n, axis=1)[:, len(ids) - n] if n else np.full(len(ids), 2.0)
-    a, b = np.nonzero((cosine >= np.minimum(bound, least)[:, None]) & (cosine > -2))
-    return pa.record_batch({"a": ids[a], "b": ids[b], "cosine": cosine[a, b]})
+def _edges(ids: np.ndarray, x: np.ndarray, cosine: float) -> pa.RecordBatch:
+    """Each vector's nearest others among ``x``: three, or all that are linked up to the length of a list."""
+    found = x @ x.T
+    found[ids[:, None] == ids] = -2
+    n = min(LIST, len(ids))
+    near = np.argpartition(-found, n - 1, axis=1)[:, :n]
+    near = np.take_along_axis(near, np.take_along_axis(-found, near, axis=1).argsort(axis=1), axis=1)
+    value = np.take_along_axis(found, near, axis=1)
+    a, rank = np.nonzero((value > -2) & ((value >= cosine) | (np.arange(n) < 3)))
+    return pa.record_batch({"a": ids[a], "b": ids[near[a, rank]], "cosine": value[a, rank]})
+
+
+def _partners(x: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector another one just inside the linking angle, in a random direction."""
+    away = np.random.default_rng(6).normal(size=x.shape)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
+    angle = 0.98 * np.arccos(cosine)
+    return np.cos(angle) * x + np.sin(angle) * away
+
+
+def _reached(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the rows and columns of a table of links the first row of their group, or -1 without a link."""
+    row, column = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)
+    for first in np.flatnonzero(linked.any(axis=1)):
+        front = np.array([first]) if row[first] < 0 else np.array([], int)
+        while len(front):
+            row[front] = first
+            new = np.flatnonzero(linked[front].any(axis=0) & (column < 0))
+            column[new] = first
+            front = np.flatnonzero(linked[:, new].any(axis=1) & (row < 0))
+    return row, column
+
+
+def _tile(cosine: float):
+    """Compares the vectors of part ``i`` with those of part ``j``: number of links, and one vector that links reach."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        part, ids, weight = (rows[c].to_numpy() for c in ("part", "id", "weight"))
+        x, i, j = _unit(rows["v"].combine_chunks()), rows["i"][0].as_py(), rows["j"][0].as_py()
+        one, two = np.flatnonzero(part == i), np.flatnonzero(part == j)
+        linked = (x[one] @ x[two].T >= cosine) & (ids[one][:, None] != ids[two])
+        row, column = _reached(linked)
+        sides = [(one, linked @ weight[two], row)]
+        if i != j:
+            sides.append((two, linked.T @ weight[one], column))
+        at, n, to = map(np.concatenate, zip(*[(side[to >= 0], n[to >= 0], one[to[to >= 0]]) for side, n, to in sides]))
+        return pa.table({"id": ids[at], "n": n, "to": ids[to]})
+
+    return compare
+
+
+def _dense_links(dense: DataFrame, cosine: float, tile: int, stored) -> tuple[DataFrame, DataFrame]:
+    """All links among ``dense`` (id, weight, v): (id, n) whose sums count them, and (a, b) that connect the same groups."""
+    spark, angle = dense.sparkSession, np.arccos(cosine)
+    count = dense.count()
+    # a small table is cut as well, so that all cores have work
+    tile = min(tile, count // 16 + 1)
+    some = dense.orderBy(F.xxhash64("id"), "id").limit(min(PIVOTS, count // tile + 1)).toArrow()
+    if not count:
+        return dense.select("id", F.col("weight").alias("n")), dense.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    pivots, pivot_id = _unit(some["v"].combine_chunks()), some["id"].to_pylist()
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                found = _unit(batch["v"]) @ pivots.T
+                cell = found.argmax(axis=1)
+                yield batch.append_column("cell", pa.array(cell, pa.int32())).append_column("near", pa.array(found.max(axis=1)))
 
+    kind = dense.schema["v"].dataType.simpleString()
+    placed = stored("placed", dense.mapInArrow(place, f"id long, weight long, v {kind}, cell int, near double"))
+    size, weight, radius = np.zeros(len(pivots), int), np.zeros(len(pivots), int), np.zeros(len(pivots))
+    for row in placed.groupBy("cell").agg(F.count("*").alias("n"), F.sum("weight").alias("w"), F.min("near").alias("near")).collect():
+        size[row.cell], weight[row.cell], radius[row.cell] = row.n, row.w, np.arccos(np.clip(row.near, -1, 1))
+    apart = np.arccos(np.clip(pivots @ pivots.T, -1, 1))
+    np.fill_diagonal(apart, 0)
+    reach = radius[:, None] + radius
+    whole = apart + reach <= angle - 1e-6
+    open_ = np.triu(~whole & (apart - reach <= angle + 1e-6))
 
-def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
+    # cells whose vectors are all linked need no comparison
+    first, all_linked = whole.argmax(axis=1), whole.any(axis=1)
+    cells = spark.createDataFrame(
+        [(c, int(whole[c] @ weight), bool(whole[c, c]), pivot_id[first[c]]) for c in np.flatnonzero(all_linked).tolist()],
+        "cell int, others long, own boolean, to long",
+    )
+    sure = placed.select("id", "weight", "cell").join(cells, "cell")
+    sure = sure.select("id", F.expr("others - if(own, weight, 0)").alias("n"), "to")
+    ends = [(pivot_id[a], pivot_id[b]) for a, b in np.argwhere(np.triu(whole, 1)).tolist()]
+
+    parts = -(-size // tile)
+    begin = np.cumsum(parts) - parts
+    numbered = F.get(F.lit(begin.tolist()), F.col("cell")) + F.pmod(F.xxhash64("id"), F.get(F.lit(np.maximum(parts, 1).tolist()), F.col("cell")))
+    listed = spark.createDataFrame([(c, int(begin[c] + p)) for c in range(len(parts)) for p in range(parts[c])], "cell int, part long")
+    pairs = spark.createDataFrame(np.argwhere(open_).tolist(), "one int, two int")
+    tasks = pairs.join(listed.toDF("one", "i"), "one").join(listed.toDF("two", "j"), "two").where("i <= j").select("i", "j")
+    sides = tasks.select(F.col("i").alias("part"), "i", "j").union(tasks.where("i < j").select(F.col("j").alias("part"), "i", "j"))
+    rows = placed.select("id", "weight", "v", numbered.cast("long").alias("part")).join(sides, "part")
+    compared = rows.groupBy("i", "j").applyInArrow(_tile(cosine), "id long, n long, to long")
+    found = stored("dense", compared.union(sure))
+    edges = found.select(F.col("id").alias("a"), F.col("to").alias("b")).union(spark.createDataFrame(ends, "a long, b long"))
+    return found.select("id", "n"), edges
+
+
+def near_vector_groups(vectors: DataFrame, cosine: float = COSINE, rounds: int = ROUNDS, tile: int = TILE) -> DataFrame:
     """Links between vectors whose cosine is at least ``cosine``, and the groups they form.
 
-    Returns one row per vector: vec_id, n_links (other vectors linked to it), component_id (the
+    Returns one row per vec_id: vec_id, n_links (other vectors linked to it), component_id (the
     smallest vec_id that links reach) and kept (whether that is its own). Null and zero vectors
     and those with null or non-finite components link with nothing; rows without an id are left
-    out. Other columns are ignored.
+    out, and repeated rows count once. Other columns are ignored.
+
+    If ``rounds`` rounds do not find enough of the links, all vectors are compared with each
+    other, ``tile`` with ``tile`` at a time. That takes time that grows with the square of the table.
     """
     spark = vectors.sparkSession
     ship_code(spark)
-    angle = np.arccos(cosine)
-    tight, near = float(np.cos(angle / 2)), float(np.cos(min(2 * angle, np.pi)))
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
         path = work_dir(spark, name)
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    unit = stored("unit", usable_vectors(vectors).mapInArrow(_units, "vec_id long, v array<double>"))
-    coded = unit.mapInArrow(_signs(1, 16), "vec_id long, v array<double>, code long")
-    firsts = coded.groupBy("code").agg(F.min_by(F.struct("vec_id", "v"), "vec_id").alias("first"))
-    product = F.aggregate(F.zip_with("v", "first.v", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    ball = F.when(product >= tight + 1e-9, F.col("first.vec_id")).otherwise(F.col("vec_id"))
-    balls = stored("balls", coded.join(firsts, "code").select("vec_id", "v", ball.alias("ball")))
-    heads = balls.where("vec_id = ball").select("vec_id", "v")
+    # floats stay floats while they are moved; they are computed with as doubles
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    usable = usable_vectors(vectors).select("vec_id", F.col("embedding").cast(kind).alias("v"))
+    usable = usable.withColumns({"k": F.xxhash64("v"), "l": F.xxhash64(F.lit(1), "v")})
+    firsts = stored("firsts", usable.groupBy("k", "l", "v").agg(F.min("vec_id").alias("id")))
+    copies = stored("copies", usable.select("vec_id", "k", "l").distinct().join(firsts.select("k", "l", "id"), ["k", "l"]).select("vec_id", "id"))
+    heads = stored("heads", firsts.select("id", "v").join(copies.groupBy("id").agg(F.count("*").alias("weight")), "id").select("id", "weight", "v"))
+
+    some = heads.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toArrow()
+    asked_id = some["id"].to_numpy()
+    searched = heads.select("id", "v")
+    if len(asked_id):
+        asked = _unit(some["v"].combine_chunks())
+        low, high = heads.agg(F.min("id"), F.max("id")).first()
+        free = high + 1 if high < 2**62 else low - len(asked)
+        partners = [(free + at, x) for at, x in enumerate(_partners(asked, cosine).tolist())]
+        searched = stored("searched", searched.union(spark.createDataFrame(partners, f"id long, v {kind}")))
+
+    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                links = (asked @ _unit(batch["v"]).T >= cosine) & (asked_id[:, None] != batch["id"].to_numpy())
+                yield pa.record_batch({"a": asked_id, "n": links.sum(axis=1)})
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
                 part = batch.slice(at, BLOCK)
-                yield _edges(part["vec_id"].to_numpy(), stacked(part["v"]), LIST, near)
+                yield _edges(part["id"].to_numpy(), _unit(part["v"]), cosine)
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members in batch["members"]:
                 held = members.values
-                yield _edges(held.field("vec_id").to_numpy(), stacked(held.field("v")), 3, near)
+                yield _edges(held.field("id").to_numpy(), _unit(held.field("v")), cosine)
 
     nearest_first = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
 
-    def lists(edges: DataFrame) -> DataFrame:
-        kept = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("rank", F.row_number().over(nearest_first))
-        return stored("lists", kept.where((F.col("rank") <= LIST) | (F.col("cosine") >= near)).drop("rank"))
-
-    starts = [heads.mapInArrow(_signs(seed, 48), "vec_id long, v array<double>, code long") for seed in (2, 3, 4)]
-    graph = lists(
-        starts[0].repartitionByRange("code").sortWithinPartitions("code").mapInArrow(start, EDGES)
-        .union(starts[1].repartitionByRange("code").sortWithinPartitions("code").mapInArrow(start, EDGES))
-        .union(starts[2].repartitionByRange("code").sortWithinPartitions("code").mapInArrow(start, EDGES))
-    )
-    some = heads.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).toArrow()
-    asked, asked_id = stacked(some["v"].combine_chunks()), some["vec_id"].to_numpy()
+    def nearest(edges: DataFrame) -> DataFrame:
+        return edges.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= LIST).drop("rank")
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                ids, found = batch["vec_id"].to_numpy(), asked @ stacked(batch["v"]).T
-                a, b = np.nonzero((found >= cosine) & (asked_id[:, None] != ids))
-                yield pa.record_batch({"a": asked_id[a], "b": ids[b]})
-
-    true = stored("true", heads.mapInArrow(audit, "a long, b long"))
-    expected = true.count()
-    for done in range(1, ROUNDS[1] + 1):
-        # a vector's neighbours on either side, itself included, compared with each other
-        turned = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")
-        around = turned.withColumn("rank", F.row_number().over(nearest_first)).where(f"rank <= {2 * LIST}").drop("rank")
-        pairs = graph.union(around).select("a", "b").union(heads.select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b")))
-        members = pairs.distinct().join(heads.withColumnRenamed("vec_id", "b"), "b")
-        members = members.groupBy("a").agg(F.collect_list(F.struct(F.col("b").alias("vec_id"), "v")).alias("members"))
-        graph = lists(graph.union(members.select("members").mapInArrow(refine, EDGES)))
-        if done >= ROUNDS[0] and true.join(graph, ["a", "b"], "left_semi").count() >= RECALL * expected:
+    graph, complete = spark.createDataFrame([], EDGES), not len(asked_id)
+    true = {} if complete or not rounds else {
+        row.a: row.n for row in searched.mapInArrow(audit, "a long, n long").groupBy("a").agg(F.sum("n").alias("n")).collect()
+    }
+    for done in range(rounds if len(asked_id) else 0):
+        new = graph
+        for seed in range(3 * done, 3 * done + 3):
+            coded = searched.mapInArrow(_signs(seed), f"id long, v {kind}, code long")
+            # the id spreads vectors with one code over tasks
+            new = new.union(coded.repartitionByRange("code", "id").sortWithinPartitions("code", "id").mapInArrow(start, EDGES))
+        if done:
+            # a vector's neighbours on either side, itself included, compared with each other
+            around = graph.union(nearest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))).select("a", "b")
+            around = around.union(searched.select(F.col("id").alias("a"), F.col("id").alias("b"))).distinct()
+            members = around.join(searched.withColumnRenamed("id", "b"), "b")
+            members = members.groupBy("a").agg(F.collect_list(F.struct(F.col("b").alias("id"), "v")).alias("members"))
+            new = new.union(members.select("members").mapInArrow(refine, EDGES))
+        graph = stored("lists", nearest(new.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))))
+        held = graph.where((F.col("cosine") >= cosine) & F.col("a").isin(asked_id.tolist())).groupBy("a").count().collect()
+        held = {row["a"]: row["count"] for row in held}
+        shares = [1 if held.get(a, 0) >= min(LIST, n) else held.get(a, 0) / n for a, n in true.items()]
+        complete = np.mean(shares) >= RECALL
+        if done and complete:
             break
 
-    # members of neighbouring representatives, compared in blocks
-    member = F.struct("vec_id", "v")
-    blocks = balls.groupBy("ball", F.pmod(F.xxhash64("vec_id"), F.lit(16)).alias("block")).agg(F.collect_list(member).alias("members"))
-    close = graph.where(F.col("cosine") >= near).select("a", "b")
-    close = close.union(close.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    one = close.join(blocks.select(F.col("ball").alias("a"), F.col("members").alias("one")), "a")
-    both = one.join(blocks.select(F.col("ball").alias("b"), F.col("members").alias("two")), "b")
+    links = graph.where(F.col("cosine") >= cosine).select("a", "b")
+    full = links.groupBy("a").count().where(F.col("count") >= LIST).select(F.col("a").alias("id"))
+    dense = heads.join(full, "id", "left_semi") if complete else heads
+    counted, joined = _dense_links(dense, cosine, tile, stored)
+    marked = heads.select("id", "weight").join(dense.select("id", F.lit(True).alias("dense")), "id", "left")
+    marked = stored("marked", marked.select("id", "weight", F.coalesce("dense", F.lit(False)).alias("dense")))
+    both = links.union(links.select("b", "a")).distinct()
+    both = both.join(marked.toDF("a", "own", "one"), "a").join(marked.toDF("b", "weight", "two"), "b")
+    sparse = stored("sparse", both.where("not (one and two)").select("a", "b", "weight"))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b, one, two in zip(batch["a"], batch["b"], batch["one"], batch["two"]):
-                x, y = one.values, two.values
-                n = (stacked(x.field("v")) @ stacked(y.field("v")).T >= cosine).sum(axis=1)
-                linked = np.flatnonzero(n)
-                ids = x.field("vec_id").to_numpy()[linked]
-                yield pa.record_batch(
-                    {"vec_id": ids, "n": n[linked], "a": np.full(len(ids), a.as_py()), "b": np.full(len(ids), b.as_py())}
-                )
-
-    across = stored("across", both.mapInArrow(link, "vec_id long, n long, a long, b long"))
-    groups = linked_groups(across.select("a", "b").distinct().union(balls.select(F.col("vec_id").alias("a"), F.col("ball").alias("b"))))
-    inside = balls.join(balls.groupBy("ball").agg((F.count("*") - 1).alias("inside")), "ball").select("vec_id", "inside")
-    outside = across.groupBy("vec_id").agg(F.sum("n").alias("outside"))
+    counts = counted.union(sparse.select("a", "weight")).union(marked.select("id", F.col("weight") - 1))
+    counts = counts.groupBy("id").agg(F.sum("n").alias("n"))
+    groups = linked_groups(joined.union(sparse.select("a", "b")).union(copies.toDF("a", "b")))
+    found = copies.join(counts, "id").groupBy("vec_id").agg(F.max("n").alias("n"))
     every = vectors.select(F.col("vec_id").cast("long").alias("vec_id")).dropna().distinct()
-    found = every.join(inside, "vec_id", "left").join(outside, "vec_id", "left")
-    found = found.join(groups.withColumnRenamed("item", "vec_id"), "vec_id", "left")
-    links = F.coalesce("inside", F.lit(0)) + F.coalesce("outside", F.lit(0))
-    found = found.select("vec_id", links.alias("n_links"), F.coalesce("group", "vec_id").alias("component_id"))
+    found = every.join(found, "vec_id", "left").join(groups.withColumnRenamed("item", "vec_id"), "vec_id", "left")
+    found = found.select("vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("group", "vec_id").alias("component_id"))
     return found.withColumn("kept", F.expr("vec_id = component_id"))

@@ -42,6 +42,18 @@ def test_groups_hold_every_link(spark):
     assert len(found) == len(x) + 4
 
 
+def _linked(x: np.ndarray) -> np.ndarray:
+    unit = x.astype(np.float64) / np.linalg.norm(x.astype(np.float64), axis=1)[:, None]
+    return (unit @ unit.T >= 0.95) & ~np.eye(len(x), dtype=bool)
+
+
+def test_links_are_complete_without_a_search_and_in_small_tiles(spark):
+    x = _vectors()
+    rows = spark.createDataFrame([(n, v.tolist(), "") for n, v in enumerate(x)], SCHEMA)
+    found = near_vector_groups(rows.union(rows.limit(5)), rounds=0, tile=30).toPandas().set_index("vec_id").sort_index()
+    assert found.n_links.tolist() == _linked(x).sum(axis=1).tolist()
+
+
 def test_search_finds_most_neighbours(spark):
     x = _vectors()
     rows = [(n, v.tolist(), "") for n, v in enumerate(x)] + _odd_rows()
