@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from ledgerflow.llm.near_vectors import near_vector_groups
+from ledgerflow.llm.near_vectors import LIST, _edges, _unit, near_vector_groups
 from ledgerflow.llm.posting_lists import nearest_by_product
 from tests.conftest import spark
 
@@ -54,6 +55,20 @@ def test_links_are_complete_without_a_search_and_in_small_tiles(spark):
     assert found.n_links.tolist() == _linked(x).sum(axis=1).tolist()
 
 
+def test_lists_stay_short_in_a_dense_group(spark):
+    random = np.random.default_rng(3)
+    x = random.normal(size=(1_500, 32))
+    x[:700] = x[0] + random.normal(scale=0.2, size=(700, 32))  # distinct vectors, nearly all of them linked
+    x[700:900] = x[700] + random.normal(scale=0.01, size=(200, 32))  # so close that none needs a comparison
+    x = x.astype(np.float32)
+    rows = [(n, v.tolist(), "") for n, v in enumerate(x)]
+    found = near_vector_groups(spark.createDataFrame(rows, SCHEMA)).toPandas().set_index("vec_id").sort_index()
+    assert found.n_links.tolist() == _linked(x).sum(axis=1).tolist()
+    assert set(found.component_id.loc[700:899]) == {700}
+    group = x[:700].tolist()
+    assert _edges(np.arange(700), _unit(pa.array(group)), 0.95).num_rows <= 700 * LIST
+
+
 def test_search_finds_most_neighbours(spark):
     x = _vectors()
     rows = [(n, v.tolist(), "") for n, v in enumerate(x)] + _odd_rows()
