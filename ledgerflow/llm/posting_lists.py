@@ -4,7 +4,8 @@ Centroids are fitted on a bounded sample. Every vector is filed under its neares
 and a vector near a boundary under several. A query finds its nearest centroids through a
 neighbour graph of the centroids, which fits in memory, and reads the lists whose centroid is
 not much farther than the nearest one. How much farther is set by an audit: some queries are
-also answered by comparing all vectors, and the ratio widens until enough neighbours agree.
+also answered by comparing all vectors, and the ratio widens until enough neighbours agree. These
+queries take no part in fitting the centroids. If no ratio is wide enough, all lists are read.
 
 Inner products become distances by one more component, which gives all vectors one length.
 Long lists are split into parts of bounded size that are searched by different tasks.
@@ -92,6 +93,8 @@ class ListIndex:
 
         The walk goes on from every centroid within the ratio, and so ends at those beyond it.
         """
+        if np.isinf(self.ratio):
+            return np.arange(len(self.centroids))
         point = np.append(query, 0.0)
         distance = np.full(len(self.centroids), np.inf)
         front = np.arange(0, len(self.centroids), 8)
@@ -147,9 +150,8 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _audited(index: ListIndex, vectors: DataFrame, queries: DataFrame, count: int) -> ListIndex:
-    """The index with the smallest ratio at which RECALL of some queries' true neighbours lie in the lists read."""
-    some = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).toArrow()
+def _audited(index: ListIndex, vectors: DataFrame, some: pa.Table, count: int) -> ListIndex:
+    """The index with the smallest ratio at which RECALL of the true neighbours of the queries ``some`` lie in the lists read."""
     query, query_id = stacked(some["embedding"].combine_chunks()), some["vec_id"].to_numpy()
     if not len(query):
         return index
@@ -172,8 +174,8 @@ def _audited(index: ListIndex, vectors: DataFrame, queries: DataFrame, count: in
             reads[at, index.search(point)] = True
         found = np.bincount(row, reads[asked[row], filed], len(asked)) > 0
         if found.mean() >= RECALL:
-            break
-    return index
+            return index
+    return replace(index, ratio=np.inf)
 
 
 def nearest_by_product(vectors: DataFrame, is_query: str, count: int = NEIGHBOURS) -> DataFrame:
@@ -192,9 +194,13 @@ def nearest_by_product(vectors: DataFrame, is_query: str, count: int = NEIGHBOUR
     length = usable.agg(F.max(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))).first()[0]
     if length is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FITTED).toArrow()
+    audited = queries.orderBy(F.xxhash64(F.lit("audit"), "vec_id"), "vec_id").limit(AUDITED).toArrow()
+    others = usable.where(~F.col("vec_id").isin(audited["vec_id"].to_pylist()))
+    sample = others.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FITTED).toArrow()
+    if not len(sample):
+        sample = audited
     index = ListIndex.fit(stacked(sample["embedding"].combine_chunks()), float(np.sqrt(length)))
-    index = _audited(index, usable, queries, count)
+    index = _audited(index, usable, audited, count)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

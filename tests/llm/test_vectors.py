@@ -84,6 +84,18 @@ def test_search_finds_most_neighbours(spark):
     assert hits >= 0.9 * 20 * len(x) / 20
 
 
+def test_search_reads_far_lists_when_near_ones_are_too_few(spark):
+    random = np.random.default_rng(4)
+    x = np.repeat(np.eye(8)[:5], 200, axis=0) + random.normal(scale=0.01, size=(1_000, 8))
+    rows = [(n, v.tolist(), "") for n, v in enumerate(x.astype(np.float32))]
+    found = nearest_by_product(spark.createDataFrame(rows, SCHEMA), "vec_id % 50 = 0", count=400).toPandas()
+    wide = x.astype(np.float32).astype(np.float64)
+    for query, own in found.groupby("query_id"):
+        scores = wide @ wide[query]
+        scores[query] = -np.inf
+        assert set(own.vec_id) == set(np.argsort(-scores)[:400])
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert nearest_by_product(empty, "vec_id % 20 = 0").count() == 0
