@@ -1,15 +1,15 @@
 """Encode texts by encoding every distinct piece of text once.
 
-Words repeat, and a tokenizer that splits at white space gives a piece the same ids
-wherever it stands. Texts are therefore cut at such places, the pieces are made distinct
-by Arrow's dictionary encoding, and the tokenizer sees only those it has not seen lately.
+Words repeat, and a tokenizer that splits texts gives a piece the same ids wherever it
+stands. Texts are therefore cut where every split ends, the pieces are made distinct by
+Arrow's dictionary encoding, and the tokenizer sees only those it has not seen lately.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,32 +22,42 @@ BATCH_BYTES = 4_000_000
 KNOWN_PIECES = 400_000
 KNOWN_CHARS = 64
 
-_VISIBLE = np.zeros(256, bool)
-_VISIBLE[0x21:0x7F] = True
-_BLANK = np.zeros(256, bool)
-_BLANK[[0x20, 0x0A]] = True
-
-
-def cut_places(data: np.ndarray) -> np.ndarray:
-    """Whether a blank that follows a visible ASCII character stands at each place of UTF-8 ``data``.
-
-    Neither a token nor a composed character reaches across such a place, so the pieces'
-    ids, one after another, are the ids of the whole.
-    """
-    cut = np.zeros(len(data) + 1, bool)
-    np.logical_and(_VISIBLE[data[:-1]], _BLANK[data[1:]], out=cut[1:-1])
-    return cut
-
-
-class PieceEncoder:
-    """Encodes whole texts with a tokenizer that splits at white space, without special tokens."""
-
-    def __init__(self, path: str):
-        # Spark already runs a task on every core
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        # their strings in a text are ordinary text
-        self.tokenizer.encode_special_tokens = True
+# Kinds of bytes: white space, ASCII letters, digits, marks and the apostrophe; all others are OTHER.
+OTHER, BLANK, LETTER, DIGIT, MARK, APOSTROPHE = range(6)
+_KIND = np.zeros(256, np.uint8)
+_KIND[0x21:0x7F] = MARK
+_KIND[[0x20, 0x0A]] = BLANK
+_KIND[0x30:0x3A] = DIGIT
+_KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = LETTER
+_KIND[0x27] = APOSTROPHE
+
+
+def cuts_between(*pairs: tuple[int, int]) -> np.ndarray:
+    """A table that says between which two kinds of bytes a text may be cut."""
+    table = np.zeros((6, 6), bool)
+    for before, after in pairs:
+        table[before, after] = True
+    return table
+
+
+# Splits of byte-level tokenizers: a blank belongs to what follows it, and an apostrophe may begin a contraction.
+SPLIT_ENDS = cuts_between(
+    *((kind, BLANK) for kind in (LETTER, DIGIT, MARK, APOSTROPHE)),
+    *((LETTER, kind) for kind in (DIGIT, MARK, APOSTROPHE)),
+    *((DIGIT, kind) for kind in (LETTER, MARK, APOSTROPHE)),
+    *((MARK, kind) for kind in (LETTER, DIGIT)),
+)
+# The same where white space is dropped, so that a word gives the same piece with and without a blank before it.
+WORD_ENDS = SPLIT_ENDS | cuts_between(*((BLANK, kind) for kind in (LETTER, DIGIT, MARK, APOSTROPHE)))
+
+
+class DistinctPieces:
+    """Encodes whole texts with ``encode_pieces``, which gives the ids (bytes of 32-bit integers) of each piece."""
+
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], cuts: np.ndarray, fold_case: bool = False):
+        self.encode_pieces = encode_pieces
+        self.cuts = cuts.ravel()
+        self.fold_case = fold_case
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -71,21 +81,28 @@ class PieceEncoder:
             ids[at] = self.older.get(pieces[at])
             if ids[at] is None:
                 new.append(at)
-        encoded = self.tokenizer.encode_batch_fast([pieces[at] for at in new], add_special_tokens=False)
-        for at, encoding in zip(new, encoded):
-            ids[at] = array("I", encoding.ids).tobytes()
+        for at, encoded in zip(new, self.encode_pieces([pieces[at] for at in new])):
+            ids[at] = encoded
         self.known.update((pieces[at], ids[at]) for at in late if len(pieces[at]) <= KNOWN_CHARS)
         if len(self.known) > KNOWN_PIECES:
             self.known, self.older = {}, self.known
         return ids
 
+    def _places(self, data: np.ndarray) -> np.ndarray:
+        kind = _KIND[data]
+        places = np.zeros(len(data) + 1, bool)
+        np.take(self.cuts, kind[:-1] * np.uint8(6) + kind[1:], out=places[1:-1])
+        return places
+
     def _encode_together(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
         if not len(texts) or not ends[-1]:
             yield from (np.zeros(0, np.uint32) for _ in texts)
             return
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        cut = cut_places(data)
+        whole = b"".join(texts)
+        # bytes.lower changes ASCII letters only
+        data = np.frombuffer(whole.lower() if self.fold_case else whole, np.uint8)
+        cut = self._places(data)
         cut[0] = True
         cut[ends] = True
         starts = np.flatnonzero(cut)
@@ -104,7 +121,23 @@ class PieceEncoder:
         yield from np.split(out, text_ends[:-1])
 
 
+class WordEncoder(DistinctPieces):
+    """Whole texts' ids by a tokenizer file that folds case and drops white space, without special tokens."""
+
+    def __init__(self, path: str):
+        # Spark already runs a task on every core
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = True
+        super().__init__(self._library_ids, WORD_ENDS, fold_case=True)
+
+    def _library_ids(self, pieces: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encoded]
+
+
 @lru_cache(maxsize=4)
-def piece_encoder(path: str) -> PieceEncoder:
+def word_encoder(path: str) -> WordEncoder:
     """The encoder of the tokenizer file ``path``, loaded once per process."""
-    return PieceEncoder(path)
+    return WordEncoder(path)

@@ -1,7 +1,7 @@
 """The operators of this package applied to the stored tables.
 
 Every function takes a session and the folder that holds ``documents.parquet``,
-``labels.parquet`` and ``embeddings.parquet``. Tokenizer files are looked for in the
+``labels.parquet`` or ``embeddings.parquet``. Tokenizer files are looked for in the
 folder that the environment variable TOKENIZER_DIR names, unless one is given.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_tokens, near_duplicates, near_vectors, packing, posting_lists, quality, secret_scan, sharding, token_files, toxicity
+from ledgerflow.llm import byte_tokens, merge_queue, near_duplicates, near_vectors, packing, posting_lists, quality, secret_scan, sharding, token_files, toxicity
 from ledgerflow.llm.labelled import fold_is
 from ledgerflow.session import work_dir
 
@@ -39,6 +39,18 @@ def byte_token_digests(spark: SparkSession, folder: str, tokenizers: str | None
     )
 
 
+def merged_token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's ids, merged by rank with a priority queue, and of the text decoded from them."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizers)
+    encoded = merge_queue.encode_merged(table(spark, folder, "documents"), tokenizer)
+    return merge_queue.decode_merged(encoded, tokenizer).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def pack_table(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Where every piece of ``docs`` lies in sequences of 1024 tokens; id 0 ends a document.
 

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.distinct_pieces import piece_encoder
+from ledgerflow.llm.distinct_pieces import word_encoder
 from ledgerflow.session import ship_code
 
 READ_BYTES = 8_000_000
@@ -151,7 +151,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId()
         path = f"{folder}/tokens-{number:06d}-{uuid.uuid4().hex[:8]}"
-        encoder = piece_encoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         storage, place = _storage(path)
         keys, unkeyed, lengths = [], 0, []

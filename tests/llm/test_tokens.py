@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from ledgerflow.llm import byte_tokens, packing, token_files
+from ledgerflow.llm import byte_tokens, merge_queue, packing, token_files
+from ledgerflow.llm.distinct_pieces import word_encoder
 from ledgerflow.session import work_dir
 from tests.conftest import spark
 
@@ -96,6 +98,39 @@ def test_no_documents(spark):
     assert token_files.read_token_files(manifest).count() == 0
 
 
+def test_merge_queue_agrees_with_the_library(spark):
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    rows = merge_queue.decode_merged(merge_queue.encode_merged(_docs(spark), path), path).collect()
+    assert len(rows) == len(TEXTS)
+    for row, (doc_id, text) in zip(rows, TEXTS):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert row.doc_id == doc_id and np.frombuffer(row.ids, "<u4").tolist() == ids
+        assert row.decoded == library.decode(ids, skip_special_tokens=False) == (text or "")
+    assert merge_queue.encode_merged(_docs(spark, []), path).isEmpty()
+
+
+# Pieces whose neighbours decide how they are split, among them made-up special tokens.
+FRAGMENTS = ["'s", "'", '"', "S", "s", " ", "\n", "a1", "12", "-", "<|endoftext|>", "É", "e\u0301", "Σ", "İ", "'T", "'re", "!?", "東", "\t", "\u3000", "3.14", "\x00"]
+
+
+def test_cut_pieces_give_the_ids_of_whole_texts():
+    pick = random.Random(1)
+    texts = ["".join(pick.choices(FRAGMENTS, k=pick.randint(0, 12))) for _ in range(5_000)]
+    merging = merge_queue.MergeTokenizer(os.path.join(FOLDER, "byte_bpe_50k.json"), special_as_text=True)
+    for encoder, name in ((merging, "byte_bpe_50k.json"), (word_encoder(os.path.join(FOLDER, "word_bpe_49k.json")), "word_bpe_49k.json")):
+        encode = _library(name)
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert ids.tolist() == encode(text), text
+
+
+def test_decoding_broken_characters():
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    library, own = Tokenizer.from_file(path), merge_queue.MergeTokenizer(path)
+    for ids in np.random.default_rng(1).integers(0, 50_257, (500, 5)):
+        assert own.decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
+
+
 def test_perfect_hash_is_minimal():
     keys = np.random.default_rng(3).choice(10**12, 5_000, replace=False) - 10**11
     perfect = token_files.PerfectHash.build(keys)
