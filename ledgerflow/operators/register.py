@@ -8,6 +8,8 @@ so a branch filed millions of times is reduced inside each map task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,35 +21,60 @@ KEY = ("institution_name", "branch_number")
 _REC = [c for c in BRANCH_FIELDS] + ["line_id", "arrived_at"]
 
 
-def valid_filings(lines: DataFrame) -> DataFrame:
-    """Valid line-rule records with their line_id and arrived_at."""
-    parsed = parse_lines(lines.select("line_id", "arrived_at", "value"), "value")
-    return parsed.filter(F.col("is_valid")).select(*_REC)
+def valid_filings(lines: DataFrame, *keep: str) -> DataFrame:
+    """Valid line-rule records with their line_id, arrived_at and the ``keep`` columns of ``lines``."""
+    parsed = parse_lines(lines.select("line_id", "arrived_at", *keep, "value"), "value")
+    return parsed.filter(F.col("is_valid")).select(*_REC, *keep)
 
 
-def latest_filings(filings: DataFrame, as_of=None) -> DataFrame:
-    """One row per branch key: its latest filing (by arrived_at, then line_id) and ``filings``.
+def latest_filings(filings: DataFrame, as_of=None, columns: Sequence[str] = _REC, by: Sequence[str] = KEY) -> DataFrame:
+    """One row per branch key: ``columns`` of its latest filing (by arrived_at, then line_id) and ``filings``.
 
     ``as_of`` (a timestamp or timestamp string) keeps only filings that had
-    arrived by then; ``None`` uses every filing.
+    arrived by then; ``None`` uses every filing. Only the key and ``columns`` are
+    shuffled, so name no more than a report reads. ``by`` makes the key finer.
     """
     if as_of is not None:
         filings = filings.filter(F.col("arrived_at") <= F.lit(as_of).cast("timestamp"))
-    rec = F.struct(*[F.col(c) for c in _REC])
-    latest = filings.groupBy(*KEY).agg(
-        F.max_by(rec, F.struct("arrived_at", "line_id")).alias("_lf_rec"),
+    rest = [c for c in columns if c not in by]
+    latest = filings.groupBy(*by).agg(
+        F.max_by(F.struct(*rest), F.struct("arrived_at", "line_id")).alias("_lf_rec"),
         F.count(F.lit(1)).alias("filings"),
     )
-    return latest.select(*[F.col(f"_lf_rec.{c}").alias(c) for c in _REC], "filings")
+    order = [*(c for c in by if c not in columns), *columns]
+    return latest.select(*[F.col(c) if c in by else F.col(f"_lf_rec.{c}") for c in order], "filings")
+
+
+def merge_files(by_file: DataFrame) -> DataFrame:
+    """The register from the latest filing and the number of filings of each branch in each delivered file."""
+    rest = F.struct(*[c for c in _REC if c not in KEY])
+    merged = by_file.groupBy(*KEY).agg(
+        F.max_by(rest, F.struct("arrived_at", "line_id")).alias("_lf_rec"), F.sum("filings").alias("filings")
+    )
+    return merged.select(*[F.col(c) if c in KEY else F.col(f"_lf_rec.{c}") for c in _REC], "filings")
 
 
-def merge_latest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The register after the filings behind ``fresh`` (both as :func:`latest_filings` returns them)."""
-    rec = F.struct(*[F.col(c) for c in _REC])
-    merged = stored.unionByName(fresh).groupBy(*KEY).agg(
-        F.max_by(rec, F.struct("arrived_at", "line_id")).alias("_lf_rec"), F.sum("filings").alias("filings")
+def without_file(by_file: DataFrame, source_file: str) -> DataFrame:
+    """What happens to the branches that hold a filing of ``source_file`` when that file is withdrawn.
+
+    ``by_file`` is as for :func:`merge_files`. One row per such branch: its key, withdrawn_line_id (the line
+    that it held), action ('restored' to its latest filing in another file, else 'removed'), and line_id,
+    arrived_at and deposits of the line that it then holds.
+    """
+    touched = by_file.where(F.col("source_file") == source_file).select(*KEY)
+    rows = by_file.join(touched, [*KEY], "left_semi")
+    order, kept = F.struct("arrived_at", "line_id"), F.col("source_file") != source_file
+    rest = F.struct("line_id", "arrived_at", *DEPOSIT_COLS)
+    both = rows.groupBy(*KEY).agg(
+        F.max_by(F.struct("source_file", "line_id"), order).alias("held"),
+        F.max_by(F.when(kept, rest), F.when(kept, order)).alias("next"),
+    )
+    return both.where(F.col("held.source_file") == source_file).select(
+        *KEY,
+        F.col("held.line_id").alias("withdrawn_line_id"),
+        F.when(F.col("next").isNull(), "removed").otherwise("restored").alias("action"),
+        "next.*",
     )
-    return merged.select(*[F.col(f"_lf_rec.{c}").alias(c) for c in _REC], "filings")
 
 
 def change_history(filings: DataFrame, bucket: str = "hour") -> DataFrame:

@@ -53,9 +53,7 @@ def processing_time_city_totals(spark: SparkSession, folder: str, window: str =
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Run the running word count over the feed, printing every emitted (word, count) row; return them all."""
     base = work_dir(spark, "running_word_count")
-    q = words.running_word_count(
-        spark, _stream(spark, folder, "text_lines"), f"{base}/out", f"{base}/state", f"{base}/checkpoint", console=True
-    )
+    q = words.running_word_count(_stream(spark, folder, "text_lines"), f"{base}/out", f"{base}/checkpoint", console=True)
     run_until_done(q)
     return spark.read.parquet(f"{base}/out").select("word", "count")
 
@@ -76,3 +74,10 @@ def channel_throughput(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "channel_throughput")
     run_until_done(words.channel_throughput(_stream(spark, folder, "text_lines"), f"{base}/out", f"{base}/checkpoint"))
     return latest_by_key(spark, f"{base}/out", ["channel", "window_start"])
+
+
+def channel_activity_periods(spark: SparkSession, folder: str, gap: str = "15 minutes") -> DataFrame:
+    """When each channel of the feed was alive, and how long it was silent afterwards."""
+    base = work_dir(spark, "channel_activity")
+    run_until_done(words.channel_activity(_stream(spark, folder, "text_lines"), f"{base}/out", f"{base}/checkpoint", gap))
+    return words.activity_periods(latest_by_key(spark, f"{base}/out", ["channel", "window_start"]), gap)

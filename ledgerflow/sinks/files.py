@@ -22,22 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
-    """Numbers N of the ``<prefix>N`` sub-folders of ``path`` that hold a ``_SUCCESS`` marker."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            try:
-                out.append(int(name[len(prefix):]))
-            except ValueError:
-                continue
-    return sorted(out)
-
-
 def remove(spark: SparkSession, path: str) -> None:
     """Delete ``path`` recursively; callers pass only folders they created in the same run."""
     fs, p = _fs(spark, path)

@@ -16,8 +16,8 @@ from ledgerflow.functions.branch_rules import parse_lines
 from ledgerflow.functions.text import tuple_text
 from ledgerflow.schema import DEPOSIT_COLS
 from ledgerflow.sinks import bulk_index
-from ledgerflow.sinks.files import committed_versions
 from ledgerflow.sinks.text import print_lines
+from ledgerflow.sources.csv_files import placed_lines, without_first_lines
 from ledgerflow.streaming.common import run_until_done, upsert_batches
 
 
@@ -124,13 +124,14 @@ def hourly_city_totals(
 def processing_time_city_totals(
     lines: DataFrame, out_path: str, checkpoint: str, window: str = "10 milliseconds", available_now: bool = True
 ):
-    """Start the original job's windows on processing time: the clock when a micro-batch is handled.
+    """Start the original job's windows on processing time: the clock when each line is handled.
 
-    Spark fixes ``current_timestamp()`` per micro-batch, so each batch lands in
-    one window. Invalid lines count as ``Empty`` and cities equal to ``empty``
-    in any case are dropped.
+    Spark fixes ``current_timestamp()`` for a whole micro-batch, so the executors' clock is
+    read for every line. Invalid lines count as ``Empty`` and cities equal to ``empty`` in
+    any case are dropped.
     """
-    projected = branches.drop_invalid_city(_projected(lines)).withColumn("handled_at", F.current_timestamp())
+    clock = F.timestamp_millis(F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint"))
+    projected = branches.drop_invalid_city(_projected(lines)).withColumn("handled_at", clock)
     windowed = totals.windowed_city_totals(projected, "handled_at", window)
     writer = windowed.writeStream.outputMode("update").foreachBatch(upsert_batches(out_path)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -143,33 +144,22 @@ def incremental_city_totals(
     """Start the batch city totals maintained file by file over a folder of delivered CSV files.
 
     The file source records every processed file in the checkpoint, so a
-    restart reads only new files. Each micro-batch's totals are added to the
-    stored totals as a new version ``totals_path/v=N``, built from the latest
-    committed version before N; a replayed batch rebuilds the same version.
+    restart reads only new files. Each micro-batch's totals are written by
+    themselves, to ``totals_path/batch_id=N``, overwritten if the batch is
+    replayed; all of them together are the stored totals.
     """
-    reader = (
-        spark.readStream.option("header", True)
-        .option("sep", "\u001f")
-        .option("quote", "")
-        .option("escape", "")
-        .option("columnNameOfCorruptRecord", "_lf_whole")
-        .schema("value STRING, _lf_whole STRING")
-    )
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.csv(csv_folder).select(F.coalesce("_lf_whole", "value", F.lit("")).alias("value"))
+    write = upsert_batches(totals_path)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        scanned = branches.validate_branches(branches.csv_scan(batch))
-        fresh = totals.city_deposit_totals(branches.project_city_deposits(scanned))
-        earlier = [v for v in committed_versions(spark, totals_path) if v < batch_id]
-        if earlier:
-            stored = spark.read.parquet(f"{totals_path}/v={earlier[-1]}")
-            fresh = totals.city_deposit_totals(stored.unionByName(fresh))
-        fresh.write.mode("overwrite").parquet(f"{totals_path}/v={batch_id}")
+        scanned = branches.validate_branches(branches.csv_scan(without_first_lines(batch)))
+        write(totals.city_deposit_totals(branches.project_city_deposits(scanned)), batch_id)
 
     return (
-        lines.writeStream.foreachBatch(add_batch)
+        placed_lines(reader.text(csv_folder))
+        .writeStream.foreachBatch(add_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -177,11 +167,8 @@ def incremental_city_totals(
 
 
 def stored_city_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """The latest committed version of totals kept by :func:`incremental_city_totals`."""
-    versions = committed_versions(spark, totals_path)
-    if not versions:
-        raise FileNotFoundError(f"no committed totals under {totals_path}")
-    return spark.read.parquet(f"{totals_path}/v={versions[-1]}")
+    """The totals of all files that :func:`incremental_city_totals` has processed."""
+    return totals.city_deposit_totals(spark.read.parquet(totals_path))
 
 
 def stream_city_job(

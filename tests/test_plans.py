@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from ledgerflow.plans import batch_jobs, deposit_queries
+from ledgerflow.plans import batch_jobs, deposit_queries, register_queries
 from ledgerflow.sources.feeds import folder_lines
 from ledgerflow.streaming import deposits, words
 from ledgerflow.streaming.common import run_until_done
@@ -17,12 +17,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_batch_job_has_one_shuffle_and_no_python(spark):
+def test_batch_job_shuffles_no_lines_and_no_python(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(folder, "d.csv"), "w") as fh:
         fh.write("\n".join(GOLDEN) + "\n")
     plan = _plan(batch_jobs.batch_city_job(spark, folder, console=False))
-    assert plan.count("Exchange hashpartitioning") == 1
+    # one shuffle of partial totals, and one of a number for every file
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sorted(line.split("hashpartitioning(")[1].split("#")[0] for line in shuffles) == ["city", "file"]
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "partial_sum" in plan
 
@@ -41,7 +43,7 @@ def test_jobs_over_text_folders(spark):
         run_until_done(q)
     archived = spark.read.text(os.path.join(out, "archive")).count()
     assert archived == len(GOLDEN)
-    q = words.word_count_job(spark, folder_lines(spark, feed), os.path.join(work, "words"), available_now=True)
+    q = words.word_count_job(folder_lines(spark, feed), os.path.join(work, "words"), available_now=True)
     run_until_done(q)
     assert spark.read.parquet(os.path.join(work, "words", "out")).filter("word = 'acme'").count() == len(GOLDEN) - 1
 
@@ -59,3 +61,9 @@ def test_first_lines_are_found_without_moving_the_text(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "source_file" in join and "line_no" in join
+
+
+def test_register_reports_shuffle_only_what_they_read(spark):
+    plan = _plan(register_queries.city_deposit_growth(spark, tables("sf0.01")))
+    merged = next(line for line in plan.splitlines() if "partial_max_by" in line)
+    assert "deposits2016" in merged and "deposits2012" not in merged and "street_address" not in merged

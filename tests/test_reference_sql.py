@@ -60,6 +60,8 @@ QUERIES = {
     "channel_throughput": stream_queries.channel_throughput,
     "text_line_landing": stream_queries.text_line_landing,
     "stream_line_archive": stream_queries.stream_line_archive,
+    "channel_activity_periods": stream_queries.channel_activity_periods,
+    "delivery_rollback": register_queries.delivery_rollback,
 }
 
 

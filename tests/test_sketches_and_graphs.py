@@ -151,3 +151,9 @@ def test_float_text_is_shortest_round_trip(spark):
         assert np.float32(float(r.t)) == f32 and math.copysign(1, float(r.t)) == math.copysign(1, float(f32))
         shortest = np.format_float_positional(f32, unique=True, trim="0")
         assert len(r.t.lstrip("-").replace(".", "").strip("0")) <= len(shortest.lstrip("-").replace(".", "").strip("0"))
+
+
+def test_float_text_between_two_takes_the_even_digit(spark):
+    ties = {16.0078125: "16.007812", 31.5546875: "31.554688", -36.5703125: "-36.570312", 1.5: "1.5", 0.25: "0.25"}
+    df = spark.createDataFrame([(x,) for x in ties], "x double").select("x", float_text(F.col("x").cast("float")).alias("t"))
+    assert {r.x: r.t for r in df.collect()} == ties

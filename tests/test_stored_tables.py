@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import subprocess
+import sys
 
 from ledgerflow.operators import documents, words
 from ledgerflow.plans.batch_jobs import batch_city_job
 from ledgerflow.schema import BRANCH_LINES
-from ledgerflow.sinks.keyed_table import merge_keyed, read_keyed
 from ledgerflow.streaming.common import run_until_done
 from ledgerflow.streaming.deposits import incremental_city_totals, stored_city_totals
-from ledgerflow.streaming.register import maintain_register, stored_register
+from ledgerflow.streaming.register import maintain_register, stored_register, withdraw_file
 
 START = dt.datetime(2026, 4, 6)
 
@@ -19,49 +20,84 @@ def _line(city: str, deposit: int, number: int = 1) -> str:
     return f"Bank,1,Main,{number},01/02/1990,01/02/1991,1 Road,{city},County,ST,12345,1.5,2.5," + ",".join([str(deposit)] * 7)
 
 
-def _arrived(spark, rows):
-    """(line_id, minute of arrival, text) as a table of lines."""
-    values = [(n, "f.csv", n, START + dt.timedelta(minutes=minute), text) for n, minute, text in rows]
+def _arrived(spark, rows, file="f.csv"):
+    """(line_id, minute of arrival, text) as a table of lines of ``file``."""
+    values = [(n, file, n, START + dt.timedelta(minutes=minute), text) for n, minute, text in rows]
     return spark.createDataFrame(values, BRANCH_LINES)
 
 
-def test_a_register_counts_every_filing_once_across_runs(spark, tmp_path):
-    landing, table, checkpoint = (str(tmp_path / name) for name in ("landing", "table", "checkpoint"))
+def _register(spark, landing, path):
+    run_until_done(maintain_register(spark.readStream.schema(BRANCH_LINES).parquet(landing), path))
+    return {r.branch_number: (r.city, r.line_id, r.filings) for r in stored_register(spark, path).collect()}
 
-    def run():
-        stream = spark.readStream.schema(BRANCH_LINES).parquet(landing)
-        run_until_done(maintain_register(stream, table, checkpoint))
-        return {r.branch_number: (r.city, r.line_id, r.filings) for r in stored_register(spark, table).collect()}
 
+def test_a_register_counts_every_filing_once_across_runs(spark, tmp_path):
+    landing, path = (str(tmp_path / name) for name in ("landing", "register"))
+    assert stored_register(spark, path).isEmpty()
     _arrived(spark, [(1, 5, _line("Troy", 1)), (2, 5, _line("Rome", 2)), (3, 1, _line("Bath", 3, 2)), (4, 9, "x")]).write.parquet(landing)
     first = {1: ("Rome", 2, 2), 2: ("Bath", 3, 1)}
-    assert run() == first
-    assert run() == first
+    assert _register(spark, landing, path) == first
+    # starting again neither counts a filing twice nor misses a new branch
+    assert _register(spark, landing, path) == first
     # a late filing counts but does not replace a later one
     _arrived(spark, [(5, 2, _line("Nice", 4)), (6, 6, _line("Cork", 5, 3))]).write.mode("append").parquet(landing)
-    assert run() == {1: ("Rome", 2, 3), 2: ("Bath", 3, 1), 3: ("Cork", 6, 1)}
-
-
-def test_a_merge_is_applied_once_and_leaves_other_keys(spark, tmp_path):
-    path = str(tmp_path / "table")
+    assert _register(spark, landing, path) == {1: ("Rome", 2, 3), 2: ("Bath", 3, 1), 3: ("Cork", 6, 1)}
+
+
+def test_a_withdrawn_file_leaves_the_register_as_if_never_delivered(spark, tmp_path):
+    landing, other, path, clean = (str(tmp_path / name) for name in ("landing", "other", "register", "clean"))
+    good = _arrived(spark, [(1, 1, _line("Troy", 1)), (2, 9, _line("Rome", 2, 2)), (3, 3, _line("Ulm", 7, 4))], "good.csv")
+    wrong = [(4, 5, _line("Bonn", 3)), (5, 6, _line("Bonn", 4)), (6, 2, _line("Kiel", 5, 2)), (7, 2, _line("Lyon", 6, 3))]
+    good.write.parquet(landing)
+    good.write.parquet(other)
+    _arrived(spark, wrong, "wrong.csv").write.mode("append").parquet(landing)
+    _register(spark, landing, path)
+    changes = {r.branch_number: (r.withdrawn_line_id, r.action, r.line_id, r.deposits2013) for r in withdraw_file(spark, path, "wrong.csv").collect()}
+    assert changes == {1: (5, "restored", 1, 1), 3: (7, "removed", None, None)}
+    # later filings of other files count, those of the withdrawn one do not, and withdrawing it again does nothing
+    late = [_arrived(spark, [(8, 4, _line("Graz", 8))], "late.csv"), _arrived(spark, [(9, 20, _line("Bonn", 9))], "wrong.csv")]
+    for rows, folders in zip(late, ([landing, other], [landing])):
+        for folder in folders:
+            rows.write.mode("append").parquet(folder)
+    assert _register(spark, landing, path) == _register(spark, other, clean)
+    assert withdraw_file(spark, path, "wrong.csv").isEmpty()
+
+
+def test_an_upsert_replaces_documents_by_id(spark):
     old = spark.createDataFrame([(str(n), "old") for n in range(200)], "doc_id string, body string")
     new = spark.createDataFrame([("7", "new"), ("x", "new")], old.schema)
-    assert read_keyed(spark, path, old.schema).count() == 0
-    for version, rows in ((0, old), (1, new), (1, old), (2, new.limit(0))):
-        merge_keyed(path, rows, version, ["doc_id"], documents.upsert_documents)
-    found = {r.doc_id: r.body for r in read_keyed(spark, path, old.schema).collect()}
-    assert found == {str(n): "old" for n in range(200)} | {"7": "new", "x": "new"}
+    once = documents.upsert_documents(old, new)
+    for rows in (once, documents.upsert_documents(once, new)):
+        found = [(r.doc_id, r.body) for r in rows.collect()]
+        assert sorted(found) == sorted(({str(n): "old" for n in range(200)} | {"7": "new", "x": "new"}).items())
 
 
-def test_the_first_line_of_each_file_is_skipped(spark, tmp_path):
+def test_exactly_one_line_of_each_file_is_skipped(spark, tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
+    (folder / "blank.csv").write_text("\n" + _line("Troy", 1) + "\n" + _line("Troy", 2) + "\n")
     (folder / "header.csv").write_text("Institution,City\n" + _line("Troy", 4) + "\n\n")
     (folder / "data.csv").write_text(_line("Troy", 8) + "\n" + _line("Troy", 16))
     (folder / "empty.csv").write_text("")
-    assert [(r.city, r.deposits2010) for r in batch_city_job(spark, str(folder), console=False).collect()] == [("Troy", 20)]
+    assert [(r.city, r.deposits2010) for r in batch_city_job(spark, str(folder), console=False).collect()] == [("Troy", 23)]
     run_until_done(incremental_city_totals(spark, str(folder), str(tmp_path / "totals"), str(tmp_path / "log"), 1))
-    assert [(r.city, r.deposits2010) for r in stored_city_totals(spark, str(tmp_path / "totals")).collect()] == [("Troy", 20)]
+    assert [(r.city, r.deposits2010) for r in stored_city_totals(spark, str(tmp_path / "totals")).collect()] == [("Troy", 23)]
+
+
+PRINTING = """
+import sys
+from ledgerflow.plans.batch_jobs import batch_city_job
+from ledgerflow.session import build_session
+batch_city_job(build_session("local[2]"), sys.argv[1])
+"""
+
+
+def test_the_batch_job_prints_its_totals(tmp_path):
+    (tmp_path / "data.csv").write_text("Institution,City\n" + _line("Troy", 4) + "\n" + _line("Rome", 5) + "\n")
+    # executors print to the output of the process that starts the session
+    printed = subprocess.run([sys.executable, "-c", PRINTING, tmp_path], capture_output=True, text=True, check=True, timeout=300)
+    lines = (printed.stdout + printed.stderr).splitlines()
+    assert sorted(line for line in lines if line.startswith("(")) == ["(Rome,5,5,5,5,5,5,5)", "(Troy,4,4,4,4,4,4,4)"]
 
 
 def test_a_burst_trends_and_steady_words_do_not(spark):

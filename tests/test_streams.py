@@ -35,13 +35,7 @@ def _feed_file(spark, folder, n, values, seq0=0):
 
 
 def _run_word_count(spark, landing, base):
-    q = words.running_word_count(
-        spark,
-        stream_table(spark, landing, "text_lines", max_files_per_trigger=1),
-        f"{base}/out",
-        f"{base}/state",
-        f"{base}/ckpt",
-    )
+    q = words.running_word_count(stream_table(spark, landing, "text_lines", max_files_per_trigger=1), f"{base}/out", f"{base}/ckpt")
     run_until_done(q)
     return spark.read.parquet(f"{base}/out")
 
@@ -92,12 +86,28 @@ def test_running_word_count_numbers_every_occurrence(spark):
 
 
 def test_occurrence_chunks(spark):
-    counts = spark.createDataFrame([("a", 7), ("b", 1)], "word string, n bigint")
-    before = spark.createDataFrame([("a", 5)], "word string, total bigint")
-    rows = sorted(tuple(r) for r in words.occurrence_rows(counts, before, chunk=3).collect())
+    counts = spark.createDataFrame([("a", 5, 7), ("b", 0, 1)], "word string, before bigint, n bigint")
+    rows = sorted(tuple(r) for r in words.occurrence_rows(counts, chunk=3).collect())
     assert rows == sorted([("a", i) for i in range(6, 13)] + [("b", 1)])
 
 
+def test_activity_periods_with_late_lines_and_restart(spark):
+    landing, base, start = _scratch(), _scratch(), dt.datetime(2026, 4, 6, 23, 50)
+
+    def run(rows):
+        values = [(channel, 1, None, start + dt.timedelta(seconds=second), "x") for channel, second in rows]
+        spark.createDataFrame(values, TEXT_LINES).coalesce(1).write.mode("append").parquet(os.path.join(landing, "text_lines.parquet"))
+        run_until_done(words.channel_activity(stream_table(spark, landing, "text_lines"), f"{base}/out", f"{base}/ckpt"))
+        found = words.activity_periods(latest_by_key(spark, f"{base}/out", ["channel", "window_start"])).collect()
+        return sorted((r.channel, (r.period_start - start).total_seconds(), (r.period_end - start).total_seconds(), r.lines, r.silence_seconds) for r in found)
+
+    # exactly 15 minutes apart is one period, a second more is two
+    first = run([("a", 0), ("a", 0), ("a", 900), ("a", 1801.5), ("b", 40)])
+    assert first == [("a", 0, 900, 3, 901.5), ("a", 1801.5, 1801.5, 1, None), ("b", 40, 40, 1, None)]
+    # late lines close the gap and open a period before all others
+    assert run([("a", 1000), ("a", -2000)]) == [("a", -2000, -2000, 1, 2000), ("a", 0, 1801.5, 5, None), ("b", 40, 40, 1, None)]
+
+
 def _lines_file(spark, folder, n, values, id0):
     t0 = dt.datetime(2026, 4, 6, 0, 0, 0)
     rows = [(id0 + i, f"f{n}.csv", i + 1, t0 + dt.timedelta(milliseconds=4 * (id0 + i)), v) for i, v in enumerate(values)]
@@ -164,3 +174,4 @@ def test_processing_time_totals_conserve_line_totals(spark):
     lines = spark.read.parquet(os.path.join(folder, "branch_lines.parquet"))
     direct = totals.city_deposit_totals(branches.drop_invalid_city(branches.parse_branch_lines(lines).filter("is_valid")))
     assert sorted(tuple(r) for r in summed.collect()) == sorted(tuple(r) for r in direct.collect())
+    assert windowed.select("window_start").distinct().count() > 1
