@@ -54,10 +54,13 @@ WORD_ENDS = SPLIT_ENDS | cuts_between(*((BLANK, kind) for kind in (LETTER, DIGIT
 class DistinctPieces:
     """Encodes whole texts with ``encode_pieces``, which gives the ids (bytes of 32-bit integers) of each piece."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], cuts: np.ndarray, fold_case: bool = False):
+    def __init__(
+        self, encode_pieces: Callable[[list[str]], list[bytes]], cuts: np.ndarray, fold_case: bool = False, remembered: int = KNOWN_PIECES
+    ):
         self.encode_pieces = encode_pieces
         self.cuts = cuts.ravel()
         self.fold_case = fold_case
+        self.remembered = remembered
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -84,7 +87,7 @@ class DistinctPieces:
         for at, encoded in zip(new, self.encode_pieces([pieces[at] for at in new])):
             ids[at] = encoded
         self.known.update((pieces[at], ids[at]) for at in late if len(pieces[at]) <= KNOWN_CHARS)
-        if len(self.known) > KNOWN_PIECES:
+        if len(self.known) > self.remembered:
             self.known, self.older = {}, self.known
         return ids
 

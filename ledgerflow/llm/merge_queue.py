@@ -26,6 +26,12 @@ from ledgerflow.llm.distinct_pieces import SPLIT_ENDS, DistinctPieces
 from ledgerflow.session import ship_code
 
 
+# Distinct splits that a process remembers; with their ids they take about 200 bytes each.
+KNOWN_SPLITS = 150_000
+# Documents that are encoded together, which bounds the copies of their texts that a process holds.
+ROWS = 1_000
+
+
 def byte_letters() -> dict[str, int]:
     """The character that stands for each byte in the vocabulary of a byte-level tokenizer.
 
@@ -36,6 +42,13 @@ def byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(0x100 + at): byte for at, byte in enumerate(hidden)}
 
 
+def _stored(path: str) -> tuple[dict, dict[str, int]]:
+    """The model of a tokenizer file, and the ids of its special tokens."""
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    return stored["model"], {token["content"]: token["id"] for token in stored["added_tokens"]}
+
+
 def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     """Merge neighbouring ``symbols`` until no merge applies: the lowest rank first, then the leftmost.
 
@@ -64,33 +77,27 @@ def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, i
     return [symbol for symbol in symbols if symbol >= 0]
 
 
-class MergeTokenizer:
-    """Encodes and decodes whole texts by a byte-level BPE tokenizer file (JSON).
+class MergeEncoder:
+    """Encodes whole texts by a byte-level BPE tokenizer file (JSON).
 
     The file's special tokens are found in a text, as the tokenizers library does by
     default, unless ``special_as_text`` says that their strings are ordinary text.
     """
 
     def __init__(self, path: str, special_as_text: bool = False):
-        with open(path, encoding="utf-8") as file:
-            stored = json.load(file)
-        vocabulary, special = stored["model"]["vocab"], {token["content"]: token["id"] for token in stored["added_tokens"]}
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in stored["model"]["merges"]]
+        model, special = _stored(path)
+        vocabulary = model["vocab"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.merges = {
             (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right]) for rank, (left, right) in enumerate(pairs)
         }
-        letters = byte_letters()
         self.of_byte = [0] * 256
-        for letter, byte in letters.items():
+        for letter, byte in byte_letters().items():
             self.of_byte[byte] = vocabulary[letter]
-        self.strings = dict.fromkeys(special.values(), b"") | {
-            number: bytes(letters[letter] for letter in token) for token, number in vocabulary.items()
-        }
-        self.strings |= {number: token.encode() for token, number in special.items()}
         self.special = {} if special_as_text else special
         self.find_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.split = regex.compile(SPLIT_PATTERN)
-        self.pieces = DistinctPieces(self._piece_ids, SPLIT_ENDS)
+        self.pieces = DistinctPieces(self._piece_ids, SPLIT_ENDS, remembered=KNOWN_SPLITS)
 
     def _piece_ids(self, pieces: list[str]) -> Iterator[bytes]:
         for piece in pieces:
@@ -114,15 +121,31 @@ class MergeTokenizer:
                 ids = np.concatenate([ids, *(part for token in between for part in (np.array([token], np.uint32), next(encoded)))])
             yield ids
 
+
+class MergeDecoder:
+    """Decodes ids by the vocabulary of a byte-level BPE tokenizer file (JSON)."""
+
+    def __init__(self, path: str):
+        model, special = _stored(path)
+        letters = byte_letters()
+        self.strings = {number: bytes(letters[letter] for letter in token) for token, number in model["vocab"].items()}
+        self.strings |= {number: token.encode() for token, number in special.items()}
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, special tokens included. Bytes that form no character become U+FFFD."""
         return b"".join(map(self.strings.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=4)
-def merge_tokenizer(path: str, special_as_text: bool = False) -> MergeTokenizer:
-    """The tokenizer of the file ``path``, loaded once per process."""
-    return MergeTokenizer(path, special_as_text)
+def merge_encoder(path: str, special_as_text: bool = False) -> MergeEncoder:
+    """The encoder of the tokenizer file ``path``, loaded once per process."""
+    return MergeEncoder(path, special_as_text)
+
+
+@lru_cache(maxsize=4)
+def merge_decoder(path: str) -> MergeDecoder:
+    """The decoder of the tokenizer file ``path``, loaded once per process."""
+    return MergeDecoder(path)
 
 
 def encode_merged(docs: DataFrame, tokenizer_file: str, special_as_text: bool = False) -> DataFrame:
@@ -134,10 +157,12 @@ def encode_merged(docs: DataFrame, tokenizer_file: str, special_as_text: bool =
     ship_code(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = merge_tokenizer(tokenizer_file, special_as_text)
+        encoder = merge_encoder(tokenizer_file, special_as_text)
         for batch in batches:
-            ids = [found.astype("<u4").tobytes() for found in tokenizer.encode([text or "" for text in batch["text"].to_pylist()])]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+            for first in range(0, len(batch), ROWS):
+                rows = batch.slice(first, ROWS)
+                ids = [found.astype("<u4").tobytes() for found in encoder.encode([text or "" for text in rows["text"].to_pylist()])]
+                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": pa.array(ids, pa.binary())})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
@@ -147,9 +172,9 @@ def decode_merged(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     ship_code(encoded.sparkSession)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = merge_tokenizer(tokenizer_file)
+        decoder = merge_decoder(tokenizer_file)
         for batch in batches:
-            decoded = [tokenizer.decode(np.frombuffer(ids or b"", "<u4")) for ids in batch["ids"].to_pylist()]
+            decoded = [decoder.decode(np.frombuffer(ids or b"", "<u4")) for ids in batch["ids"].to_pylist()]
             yield batch.append_column("decoded", pa.array(decoded, pa.string()))
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded string")

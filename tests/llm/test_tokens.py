@@ -117,7 +117,7 @@ FRAGMENTS = ["'s", "'", '"', "S", "s", " ", "\n", "a1", "12", "-", "<|endoftext|
 def test_cut_pieces_give_the_ids_of_whole_texts():
     pick = random.Random(1)
     texts = ["".join(pick.choices(FRAGMENTS, k=pick.randint(0, 12))) for _ in range(5_000)]
-    merging = merge_queue.MergeTokenizer(os.path.join(FOLDER, "byte_bpe_50k.json"), special_as_text=True)
+    merging = merge_queue.MergeEncoder(os.path.join(FOLDER, "byte_bpe_50k.json"), special_as_text=True)
     for encoder, name in ((merging, "byte_bpe_50k.json"), (word_encoder(os.path.join(FOLDER, "word_bpe_49k.json")), "word_bpe_49k.json")):
         encode = _library(name)
         for text, ids in zip(texts, encoder.encode(texts)):
@@ -126,7 +126,7 @@ def test_cut_pieces_give_the_ids_of_whole_texts():
 
 def test_decoding_broken_characters():
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
-    library, own = Tokenizer.from_file(path), merge_queue.MergeTokenizer(path)
+    library, own = Tokenizer.from_file(path), merge_queue.MergeDecoder(path)
     for ids in np.random.default_rng(1).integers(0, 50_257, (500, 5)):
         assert own.decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
 
