@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.groups import linked_groups
 from ledgerflow.llm.weighted_minhash import COMPONENTS, mixed, overlap, shingles, signatures
 from ledgerflow.session import ship_code, work_dir
+from ledgerflow.sinks.files import remove
 
 SIMILARITY = 0.8
 # Components that must agree for two texts to meet: at a similarity of 0.8, one pair in 30,000 never does.
@@ -33,8 +34,10 @@ BAND_SLOTS = 32
 # Bytes of text that are cut into shingles together; bounds the memory of a task.
 BATCH_BYTES = 1_000_000
 # Share of equal components below which two members of a bucket need no comparison:
-# seven standard errors under the least similarity that counts.
+# seven standard errors under the least similarity that counts. 0 compares all.
 LEAST_ESTIMATE = 0.55
+# Ids that are broadcast to fetch their texts or signatures; about 24 MB. Beyond it, both sides are shuffled.
+BROADCAST_IDS = 1_000_000
 
 
 def _blocks(texts: list[bytes], most: int = BATCH_BYTES) -> Iterator[slice]:
@@ -108,7 +111,7 @@ def _compare(similarity: float):
     return compare
 
 
-def _rest_of_buckets(similarity: float):
+def _rest_of_buckets(similarity: float, least_estimate: float):
     """Pairs of members from different groups whose texts have to be compared, each in the first bucket that they share."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,20 +127,23 @@ def _rest_of_buckets(similarity: float):
                     at = np.flatnonzero(near)
                     equal = signature[at] == np.frombuffer(member["signature"], "<u4")
                     bands = equal[:, : BANDS * BAND].reshape(len(at), BANDS, BAND).all(axis=2)
-                    at = at[(equal.mean(axis=1) >= LEAST_ESTIMATE) & (bands.argmax(axis=1) == bucket % BAND_SLOTS)]
+                    at = at[(equal.mean(axis=1) >= least_estimate) & (bands.argmax(axis=1) == bucket % BAND_SLOTS)]
                     if len(at):
                         yield pa.record_batch({"a": pa.array(np.full(len(at), member["doc_id"])), "b": pa.array(ids[at])})
 
     return pairs
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, block: int = 256) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: float = SIMILARITY, block: int = 256, least_estimate: float = LEAST_ESTIMATE
+) -> DataFrame:
     """The group of near duplicates of every document.
 
     Two texts are linked if the weighted Jaccard similarity of their five-word shingles is at
     least ``similarity``; a group is what links reach. Returns doc_id, group_id (the group's
     smallest doc_id) and kept (whether the document is that one), one row per doc_id.
-    ``block`` is about how many members of a bucket are held and compared at a time.
+    ``block`` is about how many members of a bucket are held and compared at a time. Members of a
+    bucket whose signatures agree in a smaller share than ``least_estimate`` are not compared.
 
     Texts without a word, null ones included, are alike and form one group. Texts of fewer than five
     words are compared whole. A doc_id that is repeated with different texts gets the
@@ -146,18 +152,27 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, block
     spark = docs.sparkSession
     ship_code(spark)
 
-    def stored(name: str, rows: DataFrame) -> DataFrame:
+    passing: list[str] = []
+
+    def stored(name: str, rows: DataFrame, keep: bool = False) -> DataFrame:
         path = work_dir(spark, name)
         rows.write.parquet(path)
+        passing.extend([] if keep else [path])
         return spark.read.schema(rows.schema).parquet(path)
 
+    def only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+        """The rows of some documents. As long as the ids are few, the rows are not shuffled for it."""
+        ids = stored("ids", ids.select("doc_id").distinct())
+        return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    sketches = stored("sketches", own.mapInArrow(_sketch, "doc_id long, digest binary, key long, signature binary, shingles long"))
+    sketches = stored("sketches", own.mapInArrow(_sketch, "doc_id long, digest binary, key long, signature binary, shingles long"), keep=True)
     classes = stored(
         "classes",
         sketches.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("key", "signature", "shingles")]
         ),
+        keep=True,
     )
     bands = [
         F.shiftleft(F.xxhash64(F.substring("signature", 4 * BAND * band + 1, 4 * BAND)), 5).bitwiseOR(F.lit(band))
@@ -170,15 +185,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, block
     mass = shared.groupBy("doc_id").agg(F.sum("count").alias("mass"))
     weighed = stored("weighed", shared.join(mass, "doc_id").select("bucket", "doc_id", "mass"))
     # whole texts are moved once, to keep those that meet another one; all comparisons read these
-    texts = stored("texts", own.join(weighed.select("doc_id").distinct(), "doc_id", "left_semi"))
+    texts = stored("texts", only(own, weighed))
     typical = weighed.groupBy("bucket").agg(F.max_by("doc_id", F.struct("mass", -F.col("doc_id"))).alias("typical"))
     pairs = weighed.join(typical, "bucket").where("doc_id <> typical").select(F.col("doc_id").alias("a"), F.col("typical").alias("b"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = stored("pairs", pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        one = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
-        two = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two")), "b")
-        both = one.join(two, ["a", "b"])
+        both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
+        both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two")), "b")
         return stored("links", both.select("a", "b", "one", "two").mapInArrow(_compare(similarity), "a long, b long"))
 
     links = verified(pairs)
@@ -188,7 +202,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, block
     open_ = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members"))
     unsettled = stored("unsettled", placed.join(open_.where("low <> high").select("bucket", "members"), "bucket"))
     # shingles that only one of these texts has are in common with none of the others
-    listed = texts.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+    listed = only(texts, unsettled).select("text")
     listed = listed.mapInArrow(_listed, "shingle long, key long, n long")
     single = listed.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("key").alias("key"), F.min("n").alias("n"))
     alone = single.where("texts = 1").groupBy("key").agg(F.sum("n").alias("alone"))
@@ -196,16 +210,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, block
     bounded = bounded.where(F.try_divide("common", "shingles") >= similarity)
     member = F.struct("doc_id", "group", "signature", "shingles", "common")
     blocks = unsettled.join(bounded.select("doc_id", "shingles", "common"), "doc_id")
-    blocks = blocks.join(classes.select("doc_id", "signature"), "doc_id").withColumn(
+    blocks = stored("open_members", blocks)
+    blocks = blocks.join(only(classes.select("doc_id", "signature"), blocks), "doc_id").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / block))
     )
     blocks = stored("blocks", blocks.groupBy("bucket", "block").agg(F.collect_list(member).alias("members")))
     others = blocks.select("bucket", F.col("block").alias("other"), F.col("members").alias("others"))
     rest = blocks.join(others, "bucket").where("block <= other")
     rest = rest.select("bucket", F.expr("block = other").alias("same"), "members", "others")
-    more = verified(rest.mapInArrow(_rest_of_buckets(similarity), "a long, b long"))
+    more = verified(rest.mapInArrow(_rest_of_buckets(similarity, least_estimate), "a long, b long"))
 
     groups = linked_groups(links.union(more)).withColumnRenamed("item", "class_id")
+    # all of them were made above and are not read any more
+    for path in passing:
+        remove(spark, path)
     members = sketches.select("doc_id", "digest").join(classes.select("digest", F.col("doc_id").alias("class_id")), "digest")
     found = members.join(groups, "class_id", "left").select("doc_id", F.coalesce("group", "class_id").alias("group_id"))
     return found.groupBy("doc_id").agg(F.min("group_id").alias("group_id")).withColumn("kept", F.expr("doc_id = group_id"))
