@@ -27,7 +27,7 @@ from ledgerflow.session import ship_code
 
 
 # Distinct splits that a process remembers; with their ids they take about 200 bytes each.
-KNOWN_SPLITS = 150_000
+KNOWN_SPLITS = 250_000
 # Documents that are encoded together, which bounds the copies of their texts that a process holds.
 ROWS = 1_000
 

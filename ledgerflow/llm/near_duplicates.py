@@ -134,6 +134,14 @@ def _rest_of_buckets(similarity: float, least_estimate: float):
     return pairs
 
 
+def broadcast_few(ids: DataFrame) -> DataFrame:
+    """``ids``, a stored table of one column, marked for broadcast if it has at most BROADCAST_IDS rows.
+
+    Rows that are joined with few ids are then not shuffled for it.
+    """
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def near_duplicate_groups(
     docs: DataFrame, similarity: float = SIMILARITY, block: int = 256, least_estimate: float = LEAST_ESTIMATE
 ) -> DataFrame:
@@ -161,9 +169,8 @@ def near_duplicate_groups(
         return spark.read.schema(rows.schema).parquet(path)
 
     def only(rows: DataFrame, ids: DataFrame) -> DataFrame:
-        """The rows of some documents. As long as the ids are few, the rows are not shuffled for it."""
-        ids = stored("ids", ids.select("doc_id").distinct())
-        return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+        """The rows of some documents."""
+        return rows.join(broadcast_few(stored("ids", ids.select("doc_id").distinct())), "doc_id", "left_semi")
 
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     sketches = stored("sketches", own.mapInArrow(_sketch, "doc_id long, digest binary, key long, signature binary, shingles long"), keep=True)
