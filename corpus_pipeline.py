@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import queries
-from ledgerflow.llm.near_duplicates import near_duplicate_groups
+from ledgerflow.llm.near_duplicates import broadcast_few, near_duplicate_groups
 from ledgerflow.llm.secret_scan import mask_secrets
 from ledgerflow.session import work_dir
 
@@ -33,12 +33,15 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest id. Ids may repeat or be null."""
     path = work_dir(spark, "numbered")
     # the numbers are stored, so that every later read sees the same ones
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "group_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "group_id")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    grouped = rows.select("row", order.alias("order")).join(groups, "row")
+    kept = grouped.groupBy("group_id").agg(F.min("order").alias("least"))
+    path = work_dir(spark, "copies")
+    grouped.join(kept, "group_id").where(F.col("order.row") != F.col("least.row")).select("row").write.parquet(path)
+    return rows.join(broadcast_few(spark.read.parquet(path)), "row", "left_anti").select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
