@@ -10,6 +10,7 @@ from ledgerflow.schema import BRANCH_FIELDS, DEPOSIT_COLS
 from ledgerflow.session import work_dir
 from ledgerflow.sources.tables import branch_lines, stream_table
 from ledgerflow.streaming.common import run_until_done
+from ledgerflow.streaming.history import maintain_history, stored_history
 from ledgerflow.streaming.register import maintain_register, stored_register, withdraw_file
 
 
@@ -18,11 +19,14 @@ def current_register(spark: SparkSession, folder: str, *columns: str, as_of=None
     return register.latest_filings(register.valid_filings(branch_lines(spark, folder)), as_of, columns)
 
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_table(spark, folder, "branch_lines", spread_to=spark.sparkContext.defaultParallelism)
+
+
 def _filled_register(spark: SparkSession, folder: str) -> str:
     """A new stored register that has taken in all lines; returns its folder."""
     path = work_dir(spark, "branch_register")
-    lines = stream_table(spark, folder, "branch_lines", spread_to=spark.sparkContext.defaultParallelism)
-    run_until_done(maintain_register(lines, path))
+    run_until_done(maintain_register(_lines(spark, folder), path))
     return path
 
 
@@ -56,8 +60,10 @@ def branch_register_as_of(spark: SparkSession, folder: str, as_of=None) -> DataF
 
 
 def branch_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Deposit versions of every branch with validity intervals."""
-    return register.change_history(register.valid_filings(branch_lines(spark, folder)))
+    """The stored deposit versions of every branch, with validity intervals, after a stream has merged all lines."""
+    path = work_dir(spark, "branch_history")
+    run_until_done(maintain_history(_lines(spark, folder), path))
+    return stored_history(spark, path)
 
 
 def city_deposit_growth(spark: SparkSession, folder: str) -> DataFrame:

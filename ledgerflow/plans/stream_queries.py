@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.session import work_dir
 from ledgerflow.sinks.text import read_lines_exact
 from ledgerflow.sources import tables
-from ledgerflow.streaming import deposits, words
+from ledgerflow.streaming import deposits, messages, words
 from ledgerflow.streaming.common import latest_by_key, run_until_done
 
 
@@ -81,3 +81,10 @@ def channel_activity_periods(spark: SparkSession, folder: str, gap: str = "15 mi
     base = work_dir(spark, "channel_activity")
     run_until_done(words.channel_activity(_stream(spark, folder, "text_lines"), f"{base}/out", f"{base}/checkpoint", gap))
     return words.activity_periods(latest_by_key(spark, f"{base}/out", ["channel", "window_start"]), gap)
+
+
+def live_line_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's table without lines that repeat a message received less than ten minutes before."""
+    base = work_dir(spark, "live_line_dedupe")
+    run_until_done(messages.live_line_dedupe(_stream(spark, folder, "text_lines"), f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/table")

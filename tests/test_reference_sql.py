@@ -61,6 +61,7 @@ QUERIES = {
     "text_line_landing": stream_queries.text_line_landing,
     "stream_line_archive": stream_queries.stream_line_archive,
     "channel_activity_periods": stream_queries.channel_activity_periods,
+    "live_line_dedupe": stream_queries.live_line_dedupe,
     "delivery_rollback": register_queries.delivery_rollback,
 }
 

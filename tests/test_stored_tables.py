@@ -11,6 +11,7 @@ from ledgerflow.plans.batch_jobs import batch_city_job
 from ledgerflow.schema import BRANCH_LINES
 from ledgerflow.streaming.common import run_until_done
 from ledgerflow.streaming.deposits import incremental_city_totals, stored_city_totals
+from ledgerflow.streaming.history import maintain_history, stored_history
 from ledgerflow.streaming.register import maintain_register, stored_register, withdraw_file
 
 START = dt.datetime(2026, 4, 6)
@@ -63,6 +64,28 @@ def test_a_withdrawn_file_leaves_the_register_as_if_never_delivered(spark, tmp_p
     assert withdraw_file(spark, path, "wrong.csv").isEmpty()
 
 
+def test_a_history_does_not_depend_on_the_order_of_filings(spark, tmp_path):
+    filings = [(1, 1, 5), (2, 3, 5), (3, 5, 5), (4, 7, 8), (5, 9, 5)]
+    late = [(6, 4, 6), (7, 6, 8)]
+    at = lambda minute: START + dt.timedelta(minutes=minute)
+    before = [(at(1), at(7), 5), (at(7), at(9), 8), (at(9), None, 5)]
+    # one late filing splits the first version, the other starts the second one earlier
+    after = [(at(1), at(4), 5), (at(4), at(5), 6), (at(5), at(6), 5), (at(6), at(9), 8), (at(9), None, 5)]
+    for name, first, second, expected in (("a", filings, late, before), ("b", late, filings, None)):
+        landing, path = str(tmp_path / f"landing-{name}"), str(tmp_path / name)
+
+        def run(rows):
+            lines = [(n, minute, _line("Troy", deposit)) for n, minute, deposit in rows] + [(90, 2, _line("Rome", 1, 2)), (91, 2, "x")][: rows is first]
+            _arrived(spark, lines).write.mode("append").parquet(landing)
+            run_until_done(maintain_history(spark.readStream.schema(BRANCH_LINES).parquet(landing), path))
+            found = [(r.branch_number, r.valid_from, r.valid_to, r.deposits2010) for r in stored_history(spark, path).collect()]
+            assert (2, at(2), None, 1) in found
+            return sorted(row[1:] for row in found if row[0] == 1)
+
+        assert run(first) == (expected or [(at(4), at(6), 6), (at(6), None, 8)])
+        assert run(second) == after
+
+
 def test_an_upsert_replaces_documents_by_id(spark):
     old = spark.createDataFrame([(str(n), "old") for n in range(200)], "doc_id string, body string")
     new = spark.createDataFrame([("7", "new"), ("x", "new")], old.schema)

@@ -13,7 +13,7 @@ from ledgerflow.operators import branches, totals
 from ledgerflow.plans import batch_jobs
 from ledgerflow.schema import BRANCH_LINES, TEXT_LINES
 from ledgerflow.sources.tables import stream_table
-from ledgerflow.streaming import deposits, words
+from ledgerflow.streaming import deposits, messages, words
 from ledgerflow.streaming.common import latest_by_key, run_until_done
 from tests.conftest import tables
 from tests.test_branch_rules import GOLDEN
@@ -108,6 +108,27 @@ def test_activity_periods_with_late_lines_and_restart(spark):
     assert run([("a", 1000), ("a", -2000)]) == [("a", -2000, -2000, 1, 2000), ("a", 0, 1801.5, 5, None), ("b", 40, 40, 1, None)]
 
 
+def test_messages_pass_once_until_a_long_silence(spark):
+    landing, base, start = _scratch(), _scratch(), dt.datetime(2026, 4, 6, 12)
+    at = lambda minute: start + dt.timedelta(minutes=minute)
+
+    def run(rows):
+        values = [("a", seq, None if sent is None else at(sent), at(minute), text) for seq, sent, minute, text in rows]
+        spark.createDataFrame(values, TEXT_LINES).coalesce(1).write.mode("append").parquet(os.path.join(landing, "text_lines.parquet"))
+        run_until_done(messages.live_line_dedupe(stream_table(spark, landing, "text_lines"), f"{base}/table", f"{base}/ckpt"))
+        found = spark.read.parquet(f"{base}/table").collect()
+        return sorted((r.seq, (r.received_at - start).total_seconds() / 60, r.value, r.sent_at and (r.sent_at - start).total_seconds() / 60) for r in found)
+
+    # each copy starts the ten minutes anew; of rows received together the first by value and time of sending counts
+    first = run([(1, 0, 0, "x"), (1, 0, 9, "x"), (1, 0, 18, "x"), (1, 0, 28, "x"), (2, None, 5, "b"), (2, 4, 5, "b"), (2, 0, 5, "c")])
+    assert first == [(1, 0, "x", 0), (1, 28, "x", 0), (2, 5, "b", 4)]
+    more = [(1, 0, 37.9, "x"), (2, 0, 40, "b"), (3, 1, 41, "new")]
+    second = sorted([*first, (2, 40, "b", 0), (3, 41, "new", 1)])
+    assert run(more) == second
+    # what was forgotten comes again, and a restart without new lines changes nothing
+    assert run([(3, 1, 500, "new")]) == run([]) == sorted([*second, (3, 500, "new", 1)])
+
+
 def _lines_file(spark, folder, n, values, id0):
     t0 = dt.datetime(2026, 4, 6, 0, 0, 0)
     rows = [(id0 + i, f"f{n}.csv", i + 1, t0 + dt.timedelta(milliseconds=4 * (id0 + i)), v) for i, v in enumerate(values)]
