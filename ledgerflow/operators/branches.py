@@ -42,10 +42,10 @@ def csv_scan(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return scanned.filter(F.col("scan_reason").isNull()).drop("scan_reason")
 
 
-def csv_branch_scan(lines: DataFrame) -> DataFrame:
-    """The CSV scan over a table of lines (``source_file``, ``line_no``, ``value``)."""
-    kept = csv_scan(lines.select("source_file", "line_no", "value")).select("source_file", "line_no", *SCAN_COLUMNS)
-    return mark_first_lines(kept, lines).filter(~F.col("is_first")).select(*SCAN_COLUMNS)
+def csv_branch_scan(lines: DataFrame, *keep: str) -> DataFrame:
+    """The CSV scan over a table of lines (``source_file``, ``line_no``, ``value`` and the ``keep`` columns)."""
+    kept = csv_scan(lines.select("source_file", "line_no", *keep, "value")).select("source_file", "line_no", *SCAN_COLUMNS, *keep)
+    return mark_first_lines(kept, lines).filter(~F.col("is_first")).select(*SCAN_COLUMNS, *keep)
 
 
 def validate_branches(scanned: DataFrame, allow_blank_acquired: bool = False) -> DataFrame:

@@ -28,10 +28,8 @@ def source_file_summary(lines: DataFrame) -> DataFrame:
     """One health row per delivered file: size, headers, arrival span and parser acceptance."""
     keys = ("source_file", "line_no", "arrived_at", "value")
     parsed = parse_lines(lines.select(*keys), "value")
-    both = csv_outcomes(
-        parsed.select(*keys, "is_valid", is_header("value").alias("_lf_header"), F.col("value").alias("_lf_text"))
-    )
-    return both.groupBy("source_file").agg(
+    both = csv_outcomes(parsed.select(*keys, "is_valid", is_header("value").alias("_lf_header")))
+    counts = both.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("_lf_header"), 1)).alias("header_lines"),
         F.min_by("_lf_header", "line_no").alias("first_is_header"),
@@ -39,8 +37,10 @@ def source_file_summary(lines: DataFrame) -> DataFrame:
         F.max("arrived_at").alias("last_arrival"),
         F.count(F.when(F.col("csv_outcome") == "valid", 1)).alias("csv_valid"),
         F.count(F.when(F.col("is_valid"), 1)).alias("line_valid"),
-        F.count_distinct("_lf_text").alias("distinct_values"),
     )
+    # texts are counted by themselves, so that the join for first lines does not move them
+    texts = lines.groupBy("source_file").agg(F.count_distinct("value").alias("distinct_values"))
+    return counts.join(texts, "source_file")
 
 
 def duplicate_branch_lines(lines: DataFrame) -> DataFrame:

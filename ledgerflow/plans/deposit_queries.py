@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.branch_rules import parse_lines
-from ledgerflow.operators import branches, totals
+from ledgerflow.operators import branches, markets, repair, totals
 from ledgerflow.schema import DEPOSIT_COLS
 from ledgerflow.session import work_dir
 from ledgerflow.sinks.files import routed
@@ -116,3 +116,15 @@ def raw_index_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession", "DEPOSIT_COLS", "annotations", "branches", "totals", "branch_lines")]
+
+
+def branch_line_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines after repair: repaired records and lines that stay in quarantine are stored as a table each."""
+    return routed(repair.repair_rejected_lines(branch_lines(spark, folder)), work_dir(spark, "repaired_lines")).drop("value")
+
+
+def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Concentration and leader of each county's deposit market per year."""
+    scanned = branches.csv_branch_scan(branch_lines(spark, folder), "arrived_at", "line_id")
+    valid = branches.validate_branches(scanned, allow_blank_acquired=True).where("is_valid")
+    return markets.market_concentration(markets.market_deposits(valid))

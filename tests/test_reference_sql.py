@@ -61,6 +61,8 @@ QUERIES = {
     "text_line_landing": stream_queries.text_line_landing,
     "stream_line_archive": stream_queries.stream_line_archive,
     "channel_activity_periods": stream_queries.channel_activity_periods,
+    "branch_line_repair": deposit_queries.branch_line_repair,
+    "market_concentration": deposit_queries.market_concentration,
     "live_line_dedupe": stream_queries.live_line_dedupe,
     "delivery_rollback": register_queries.delivery_rollback,
 }
