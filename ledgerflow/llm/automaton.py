@@ -1,8 +1,8 @@
 """One deterministic automaton for many search rules, scanned in a single pass over bytes.
 
-A rule is a sequence of byte classes with repeat counts. Its positions form a small
-nondeterministic automaton; subset construction over all rules together, followed by
-minimisation, gives one table of transitions. A scan costs one table step a byte,
+A rule is a regular expression. It is read as sequences of byte classes with repeat counts,
+whose positions form a small nondeterministic automaton; subset construction over all rules
+together, followed by minimisation, gives one table of transitions. A scan costs one table step a byte,
 however many rules there are.
 
 Matches are leftmost, as long as possible and do not overlap within a rule. A match that
@@ -11,7 +11,9 @@ is shorter than the rule's least length still takes its place and is then droppe
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 
@@ -31,20 +33,70 @@ class Step:
 class Rule:
     """A named choice of step sequences. Each must end in an unbounded step, the value.
 
-    ``least`` is the number of value bytes that a match needs to be reported.
+    A match is reported if its value has ``least`` bytes and the whole of it has a length within ``size``.
+    The automaton counts up to ``least``, which pays for rules whose values are ordinary text most of the
+    time. Rules with a telling beginning better use ``size``; equal bounds ask for one length.
     """
 
     name: str
     choices: tuple[tuple[Step, ...], ...]
     least: int
+    size: tuple[int, int] = (0, FOREVER)
 
 
-def one_of(characters: str, least: int = 1, most: int = 1) -> Step:
-    return Step(frozenset(characters.encode()), least, most)
+def compile_rule(name: str, pattern: str, least: int = 1, size: tuple[int, int] = (0, FOREVER)) -> Rule:
+    """The rule for a regular expression of ASCII characters.
 
-
-def word(text: str, any_case: bool = False) -> tuple[Step, ...]:
-    return tuple(one_of(c.lower() + c.upper() if any_case else c) for c in text)
+    It may use classes such as ``[a-z_]``, groups with alternatives (``(?i:...)`` for any case), ``\\x20``
+    and other escaped characters, and after single characters and classes the repeats ?, *, + and {n}.
+    """
+    choices, end = _alternatives(pattern, 0, False)
+    if end < len(pattern):
+        raise ValueError(f"{name}: unexpected ) at {end}")
+    return Rule(name, tuple(tuple(choice) for choice in choices), least, size)
+
+
+def _alternatives(pattern: str, at: int, any_case: bool) -> tuple[list[list[Step]], int]:
+    """The step sequences of a group's inside from ``at`` on, and where its closing bracket is."""
+    done: list[list[Step]] = []
+    open_: list[list[Step]] = [[]]
+    while at < len(pattern) and pattern[at] != ")":
+        if pattern[at] == "|":
+            done, open_, at = done + open_, [[]], at + 1
+        elif pattern[at] == "(":
+            kind = next((k for k in ("(?i:", "(?:") if pattern.startswith(k, at)), "(")
+            inner, at = _alternatives(pattern, at + len(kind), any_case or kind == "(?i:")
+            open_, at = [before + after for before in open_ for after in inner], at + 1
+        else:
+            characters, at = _class(pattern, at) if pattern[at] == "[" else _character(pattern, at)
+            if any_case:
+                characters = characters.lower() + characters.upper()
+            repeat = _REPEAT.match(pattern, at)
+            least, most = _REPEATS.get(repeat[0]) or (int(repeat[1]), int(repeat[1]))
+            step, at = Step(frozenset(characters.encode()), least, most), repeat.end()
+            open_ = [before + [step] for before in open_]
+    return done + open_, at
+
+
+_REPEAT = re.compile(r"[?*+]|\{(\d+)\}|")
+_REPEATS = {"": (1, 1), "?": (0, 1), "*": (0, FOREVER), "+": (1, FOREVER)}
+
+
+def _character(pattern: str, at: int) -> tuple[str, int]:
+    if pattern.startswith("\\x", at):
+        return chr(int(pattern[at + 2 : at + 4], 16)), at + 4
+    return (pattern[at + 1], at + 2) if pattern[at] == "\\" else (pattern[at], at + 1)
+
+
+def _class(pattern: str, at: int) -> tuple[str, int]:
+    characters, at = "", at + 1
+    while pattern[at] != "]":
+        first, at = _character(pattern, at)
+        last = first
+        if pattern[at] == "-" and pattern[at + 1] != "]":
+            last, at = _character(pattern, at + 1)
+        characters += "".join(map(chr, range(ord(first), ord(last) + 1)))
+    return characters, at + 1
 
 
 class _Positions:
@@ -106,6 +158,10 @@ def _follow(positions: _Positions, threads: tuple[int, ...], byte: int) -> tuple
     return tuple(out)
 
 
+def _rows_after(positions: _Positions, classes: list[int], threads: tuple[int, ...]) -> list[tuple[int, ...]]:
+    return [_follow(positions, threads, byte) for byte in classes]
+
+
 class Automaton:
     """The minimal combined automaton of ``rules``.
 
@@ -116,25 +172,26 @@ class Automaton:
     def __init__(self, rules: tuple[Rule, ...]):
         self.rules = rules
         self.forward = [_Positions(rule) for rule in rules]
-        table, ripe = self._subsets()
-        table, ripe = _minimised(table, ripe)
+        classes, kind_of = self._byte_kinds()
+        table, ripe = _minimised(*self._subsets(classes))
         order = np.argsort(ripe > 0, kind="stable")
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
         self.start = int(place[0])
         self.plain = int((ripe == 0).sum())
         self.ripe = ripe[order].tolist()
-        self.table = place[table[order]]
+        self.table = place[table[order]][:, kind_of]
         self.rows = [row.tolist() for row in self.table]
 
-    def _subsets(self) -> tuple[np.ndarray, np.ndarray]:
-        classes, kind_of = self._byte_kinds()
+    def _subsets(self, classes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The state after a byte of each kind in every state that the rules' threads can be in, and what is ripe there."""
         start = tuple(() for _ in self.rules)
         known, todo, rows, ripe = {start: 0}, [start], [], []
+        # a rule has few sets of threads; what follows them is worked out once, not for every combination of rules
+        follow = [lru_cache(maxsize=None)(partial(_rows_after, p, classes)) for p in self.forward]
         for state in todo:
             row = []
-            for byte in classes:
-                to = tuple(_follow(p, threads, byte) for p, threads in zip(self.forward, state))
+            for to in zip(*(after(threads) for after, threads in zip(follow, state))):
                 if to not in known:
                     known[to] = len(todo)
                     todo.append(to)
@@ -142,7 +199,7 @@ class Automaton:
             rows.append(row)
             full = [any(p.value[t] == rule.least for t in threads) for rule, p, threads in zip(self.rules, self.forward, state)]
             ripe.append(sum(bit << at for at, bit in enumerate(full)))
-        return np.array(rows)[:, kind_of], np.array(ripe)
+        return np.array(rows), np.array(ripe)
 
     def _byte_kinds(self) -> tuple[list[int], list[int]]:
         """One byte of each kind that the rules tell apart, and every byte's kind."""
@@ -172,7 +229,10 @@ class Automaton:
     def _close(self, data: bytes, closed: int, end: int, ends: list[int], found: list[tuple[int, int, int]]) -> None:
         for rule in range(len(self.rules)):
             if closed >> rule & 1:
-                found.append((self._start_of(data, rule, ends[rule], end), rule, end))
+                start = self._start_of(data, rule, ends[rule], end)
+                least, most = self.rules[rule].size
+                if least <= end - start <= most:
+                    found.append((start, rule, end))
                 ends[rule] = end
 
     def _start_of(self, data: bytes, rule: int, least: int, end: int) -> int:

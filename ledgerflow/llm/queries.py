@@ -105,14 +105,15 @@ def _joined(spans: Column) -> Column:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in every document: how many of each kind, and where."""
+    """The secrets in every document: where those of all rules lie, and how many the base rules find."""
     found = secret_scan.find_secrets(table(spark, folder, "documents"))
-    kinds = [rule.name for rule in secret_scan.RULES]
+    kinds = [rule.name for rule in secret_scan.BASE_RULES]
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
     return found.select(
         "doc_id",
         *[count(kind).alias(f"n_{kind}") for kind in kinds],
-        F.sha2(_joined(F.col("spans")), 256).alias("base_sha256"),
+        F.sha2(_joined(base), 256).alias("base_sha256"),
         _joined(F.col("spans")).alias("spans"),
     )
 

@@ -10,28 +10,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.automaton import FOREVER, Automaton, Rule, one_of, word
+from ledgerflow.llm.automaton import FOREVER, Automaton, Rule, compile_rule
 from ledgerflow.session import ship_code
 
-DIGITS = "0123456789"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-_NAMES = [word(name, any_case=True) for name in ("password", "passwd", "secret", "token")]
-_NAMES += [word("api", any_case=True) + (one_of("_", 0, 1),) + word("key", any_case=True)]
-_ASSIGNED = (
-    one_of("\"'", 0, 1),
-    one_of(" ", 0, FOREVER),
-    one_of(":="),
-    one_of(" ", 0, FOREVER),
-    one_of("\"'", 0, 1),
-    one_of(CAPITALS + CAPITALS.lower() + DIGITS + "+/_.=-", 1, FOREVER),
-)
-
 # A credential that is given to a name, an access key id, and a long hexadecimal string.
+BASE_RULES = (
+    compile_rule(
+        "assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""", least=6
+    ),
+    compile_rule("access", "AKIA[A-Z0-9]+", least=16),
+    compile_rule("hex", "[0-9a-f]+", least=24),
+)
+# Tokens of code hosts and chat services, keys of payment services, and headers of private keys.
 RULES = (
-    Rule("assign", tuple(name + _ASSIGNED for name in _NAMES), least=6),
-    Rule("access", (word("AKIA") + (one_of(CAPITALS + DIGITS, 1, FOREVER),),), least=16),
-    Rule("hex", ((one_of(DIGITS + "abcdef", 1, FOREVER),),), least=24),
+    *BASE_RULES,
+    compile_rule("host", "gh[opusr]_[A-Za-z0-9]+", size=(40, 40)),
+    compile_rule("chat", "xox[abprs]-[A-Za-z0-9-]+", size=(15, FOREVER)),
+    compile_rule("payment", "[rs]k_live_[A-Za-z0-9]+", size=(32, 32)),
+    compile_rule("private", "-----BEGIN (RSA |EC |DSA |OPENSSH |)PRIVATE KEY-+"),
 )
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"

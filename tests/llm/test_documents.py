@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import quality, toxicity
+from ledgerflow.llm.automaton import Automaton, compile_rule
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
 from ledgerflow.llm.secret_scan import find_secrets, find_spans, mask_secrets
 from ledgerflow.llm.sharding import fill_table, place
@@ -22,19 +24,25 @@ PATTERNS = [
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
+    ("host", "gh[opusr]_[A-Za-z0-9]+", 0, 40),
+    ("chat", "xox[abprs]-[A-Za-z0-9-]+", 0, 15),
+    ("payment", "[rs]k_live_[A-Za-z0-9]+", 0, 32),
+    ("private", "-----BEGIN (?:RSA |EC |DSA |OPENSSH |)PRIVATE KEY-+", 0, 0),
 ]
+EXACT = ("host", "payment")
 
 
 def _by_patterns(text: str) -> list[tuple[str, int, int]]:
     found = []
     for order, (kind, pattern, group, least) in enumerate(PATTERNS):
-        found += [(m.start(), order, kind, m.end()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+        found += [(m.start(), order, kind, m.end()) for m in re.finditer(pattern, text) if len(m[group]) >= least and (kind not in EXACT or len(m[0]) == least)]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
 def test_automaton_agrees_with_regular_expressions():
     # fragments of made-up credentials
     parts = ["password", "passwd", "secret", "TOKEN", "api_key", "apikey", "AKIA", "AKIAX9", "=", " = ", ":", "'", '"', " "]
+    parts += ["ghp_", "xoxb-", "sk_live_", "a1B2" * 9, "a1B2" * 6, "-", "-----BEGIN ", "EC ", "PRIVATE KEY-----"]
     parts += ["é", "0123456789abcdef", "deadbeef", "ABCDEFGH", "X9", "x", "\n", "=="]
     pick = random.Random(1)
     for _ in range(5_000):
@@ -42,6 +50,15 @@ def test_automaton_agrees_with_regular_expressions():
         assert find_spans(text) == _by_patterns(text), text
 
 
+def test_rules_are_read_from_expressions():
+    rule = compile_rule("x", r"(?i:a|bc)[\]0-2-]?\x20*x{2}[+*]+", least=2)
+    found = [(start, end) for start, _, end in Automaton((rule,)).scan(b"Axx++ a]  xx* bC-xx*+* abc2xx+++")]
+    assert found == [(0, 5), (14, 22), (24, 32)]
+    for wrong in ("abc", "a+b+", "[ab]{3}", "a)b+"):
+        with pytest.raises(ValueError):
+            Automaton((compile_rule("wrong", wrong),))
+
+
 def test_secrets_of_odd_rows(spark):
     # made-up credentials
     rows = [(1, "é token=abcdef1 x", "", ""), (1, None, "", ""), (None, "", "", "")]
