@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,20 @@ from ledgerflow.llm.vectors import stacked, usable_vectors
 from ledgerflow.session import ship_code, work_dir
 
 NEIGHBOURS = 20
-# Vectors that centroids are fitted on, and queries that the audit answers in full, at most.
-FITTED = 20_000
+# Queries that the audit answers in full, at most.
 AUDITED = 200
 RECALL = 0.95
-# Vectors for each centroid of the sample, and the most in one part of a list.
+# Vectors of a list in a small table, and the most in one part of a list.
 LIST_ROWS = 200
 PART_ROWS = 5_000
+# A large table has half as many lists as the root of its size, so that lists and their number grow alike.
+# The centroids have to fit in memory, which bounds them. They are fitted on a sample: so many vectors, or so
+# many for each centroid if that is more.
+MOST_LISTS = 2_000
+FITTED = 20_000
+FITTED_EACH = 40
+# Vectors whose distances to all centroids are held together.
+ROWS = 2_000
 # A vector is also filed under centroids this much farther than its nearest one, up to so many.
 BOUNDARY = 1.05
 COPIES = 3
@@ -42,14 +50,19 @@ def _distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def list_count(vectors: int) -> int:
+    """The number of lists for a table of so many vectors."""
+    return max(1, min(vectors // LIST_ROWS, max(100, isqrt(vectors) // 2), MOST_LISTS))
+
+
 def balanced_centroids(x: np.ndarray, count: int, rounds: int = 8, seed: int = 5) -> np.ndarray:
     """k-means whose large clusters repel: a cluster's size adds to its distance, so sizes stay even."""
     random = np.random.default_rng(seed)
     centroids = x[random.choice(len(x), count, replace=False)]
     sizes = np.full(count, len(x) / count)
     for _ in range(rounds):
-        distance = _distances(x, centroids)
-        own = (distance * (1 + 0.1 * np.log1p(sizes * count / len(x)))).argmin(axis=1)
+        repelled = 1 + 0.1 * np.log1p(sizes * count / len(x))
+        own = np.concatenate([(_distances(x[at : at + ROWS], centroids) * repelled).argmin(axis=1) for at in range(0, len(x), ROWS)])
         sizes = np.bincount(own, minlength=count)
         sums = np.zeros_like(centroids)
         np.add.at(sums, own, x)
@@ -67,11 +80,11 @@ class ListIndex:
     ratio: float = 1.0
 
     @classmethod
-    def fit(cls, sample: np.ndarray, length: float) -> ListIndex:
-        """``length`` is the largest length of any vector."""
+    def fit(cls, sample: np.ndarray, length: float, lists: int) -> ListIndex:
+        """``length`` is the largest length of any vector, and ``lists`` how many lists there shall be."""
         index = cls(np.zeros((0, 0)), np.zeros((0, 0), int), length)
         x = index.levelled(sample)
-        index.centroids = balanced_centroids(x, max(1, len(x) // LIST_ROWS))
+        index.centroids = balanced_centroids(x, min(lists, len(x)))
         index.graph = _distances(index.centroids, index.centroids).argsort(axis=1)[:, 1:17]
         return index
 
@@ -82,6 +95,10 @@ class ListIndex:
 
     def lists_of(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, list) pairs under which the vectors ``x`` are filed."""
+        found = [self._lists_of(x[at : at + ROWS]) for at in range(0, len(x), ROWS)]
+        return np.concatenate([row + at * ROWS for at, (row, _) in enumerate(found)]), np.concatenate([to for _, to in found])
+
+    def _lists_of(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distance = _distances(self.levelled(x), self.centroids)
         order = distance.argsort(axis=1)[:, :COPIES]
         near = np.take_along_axis(distance, order, axis=1)
@@ -196,10 +213,11 @@ def nearest_by_product(vectors: DataFrame, is_query: str, count: int = NEIGHBOUR
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     audited = queries.orderBy(F.xxhash64(F.lit("audit"), "vec_id"), "vec_id").limit(AUDITED).toArrow()
     others = usable.where(~F.col("vec_id").isin(audited["vec_id"].to_pylist()))
-    sample = others.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FITTED).toArrow()
+    lists = list_count(usable.count())
+    sample = others.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(FITTED, FITTED_EACH * lists)).toArrow()
     if not len(sample):
         sample = audited
-    index = ListIndex.fit(stacked(sample["embedding"].combine_chunks()), float(np.sqrt(length)))
+    index = ListIndex.fit(stacked(sample["embedding"].combine_chunks()), float(np.sqrt(length)), lists)
     index = _audited(index, usable, audited, count)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

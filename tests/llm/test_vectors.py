@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from ledgerflow.llm.near_vectors import LIST, _edges, _unit, near_vector_groups
-from ledgerflow.llm.posting_lists import nearest_by_product
+from ledgerflow.llm.posting_lists import ListIndex, list_count, nearest_by_product
 from tests.conftest import spark
 
 SCHEMA = "vec_id long, embedding array<float>, n_links string"
@@ -96,6 +96,16 @@ def test_search_reads_far_lists_when_near_ones_are_too_few(spark):
         assert set(own.vec_id) == set(np.argsort(-scores)[:400])
 
 
+def test_lists_grow_with_the_table():
+    assert [list_count(n) for n in (0, 800, 20_000, 10**6, 10**12)] == [1, 4, 100, 500, 2_000]
+    x = np.random.default_rng(8).normal(size=(5_000, 8))
+    index = ListIndex.fit(x, float(np.linalg.norm(x, axis=1).max()), 40)
+    row, filed = index.lists_of(x)
+    assert set(row) == set(range(len(x))) and set(filed) <= set(range(40))
+    # more rows than are held together give the same lists as rows taken alone
+    assert [filed[row == at].tolist() for at in (0, 2_500, 4_999)] == [index.lists_of(x[at : at + 1])[1].tolist() for at in (0, 2_500, 4_999)]
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert nearest_by_product(empty, "vec_id % 20 = 0").count() == 0
