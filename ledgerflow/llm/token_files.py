@@ -28,6 +28,7 @@ from ledgerflow.llm.distinct_pieces import word_encoder
 from ledgerflow.session import ship_code
 
 READ_BYTES = 8_000_000
+SHARDS = "shard long, path string, tokens long, first_key long, last_key long"
 
 
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -139,7 +140,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     """Write the ids of all documents, each followed by ``end_id``, in ascending doc_id order.
 
     ``folder`` must be new, and every executor must reach it. Returns the manifest, which is
-    also stored there: path of a shard, its number, and start (ids in the shards before it).
+    also stored there (see :func:`read_manifest`).
 
     A null text counts as empty. Documents without an id come first and are stored without a
     key. Equal ids are ordered by a hash of their texts, which also lets a very frequent id
@@ -167,7 +168,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
             with storage.open_output_stream(f"{place}.index") as file:
                 np.savez(packed := io.BytesIO(), width=np.array(width), **index)
                 file.write(packed.getvalue())
-            yield pa.record_batch({"shard": [number], "path": [path], "tokens": [sum(lengths)]})
+            held = np.concatenate(keys)
+            ends = {"first_key": held[:1], "last_key": held[-1:]} if len(held) else {"first_key": [None], "last_key": [None]}
+            row = {"shard": [number], "path": [path], "tokens": [sum(lengths)]}
+            yield pa.record_batch(row | {name: pa.array(key, pa.int64()) for name, key in ends.items()})
 
     storage, place = _storage(folder)
     storage.create_dir(place)
@@ -176,15 +180,18 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         .repartitionByRange("doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
     )
-    ordered.select("doc_id", "text").mapInArrow(write, "shard long, path string, tokens long").write.parquet(f"{folder}/manifest")
+    ordered.select("doc_id", "text").mapInArrow(write, SHARDS).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per shard of ``folder``: shard, path, and start (ids in the shards before it)."""
-    shards = spark.read.schema("shard long, path string, tokens long").parquet(f"{folder}/manifest")
+    """One row per shard of ``folder``: shard, path, start (ids in the shards before it), first_key and last_key.
+
+    The keys are null if no document of the shard has one.
+    """
+    shards = spark.read.schema(SHARDS).parquet(f"{folder}/manifest")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    return shards.select("shard", "path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
+    return shards.select("shard", "path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"), "first_key", "last_key")
 
 
 def read_token_files(manifest: DataFrame) -> DataFrame:
@@ -204,13 +211,20 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     return manifest.select("path", "start").repartition(shards).mapInArrow(read, "doc_id long, start long, ids binary")
 
 
-def _read_shard(shard: TokenShard, start: int, rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+def _read_shard(shard: TokenShard, start: int) -> Iterator[pa.RecordBatch]:
     unkeyed = int(shard.index["unkeyed"])
-    keys = np.unique(shard.index["keys"])
+    yield from _read_documents(shard, [None] * unkeyed, np.arange(unkeyed), start)
+    yield from _read_keys(shard, np.unique(shard.index["keys"]), start)
+
+
+def _read_keys(shard: TokenShard, keys: np.ndarray, start: int) -> Iterator[pa.RecordBatch]:
+    """All documents of the shard under ``keys``."""
     first, copies = shard.find(keys)
-    repeated = np.repeat(first - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
-    positions = np.concatenate([np.arange(unkeyed), repeated])
-    doc_ids = [None] * unkeyed + np.repeat(keys, copies).tolist()
+    positions = np.repeat(first - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
+    yield from _read_documents(shard, np.repeat(keys, copies).tolist(), positions, start)
+
+
+def _read_documents(shard: TokenShard, doc_ids: list, positions: np.ndarray, start: int, rows: int = 2_000) -> Iterator[pa.RecordBatch]:
     for at in range(0, len(positions), rows):
         some = positions[at : at + rows]
         yield pa.record_batch(
@@ -220,3 +234,36 @@ def _read_shard(shard: TokenShard, start: int, rows: int = 2_000) -> Iterator[pa
                 "ids": pa.array([ids.astype("<u4").tobytes() for ids in shard.ids(some)], pa.binary()),
             }
         )
+
+
+def look_up(manifest: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents that ``keys`` (column doc_id) name: doc_id, start and ids, as :func:`read_token_files` gives them.
+
+    The key ranges of the shards, one row each, are held on the driver and tell which shards can hold a
+    key, so only their indexes are opened. Unknown keys give no row, and neither do nulls; repeated ones count once.
+    """
+    ship_code(manifest.sparkSession)
+    shards = manifest.where("first_key is not null").orderBy("shard").toArrow()
+    first, last = shards["first_key"].to_numpy(), shards["last_key"].to_numpy()
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch["doc_id"].to_numpy()
+            # a frequent key may fill several shards
+            low, high = np.searchsorted(last, held, "left"), np.searchsorted(first, held, "right")
+            times = np.maximum(high - low, 0)
+            at = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+            yield pa.record_batch({"at": at, "doc_id": np.repeat(held, times)})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, opened = None, -1
+        for batch in batches:
+            at, held = batch["at"].to_numpy(), batch["doc_id"].to_numpy()
+            for number in np.unique(at):
+                if number != opened:
+                    shard, opened = TokenShard(shards["path"][int(number)].as_py()), number
+                yield from _read_keys(shard, held[at == number], shards["start"][int(number)].as_py())
+
+    wanted = keys.select(F.col("doc_id").cast("long").alias("doc_id")).dropna().distinct()
+    placed = wanted.mapInArrow(place, "at long, doc_id long").repartition("at").sortWithinPartitions("at", "doc_id")
+    return placed.mapInArrow(read, "doc_id long, start long, ids binary")

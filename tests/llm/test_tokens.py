@@ -91,11 +91,28 @@ def test_token_files_read_back(spark):
     assert [row.start for row in rows] == [0, *ends[:-1].tolist()]
 
 
+def test_keys_are_looked_up_across_shards(spark):
+    texts = [(n // 3 if 30 <= n < 60 else 7 * n, f"text {n}") for n in range(300)] + [(5_000, f"one of many {n}") for n in range(500)] + [(None, "x")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        manifest = token_files.write_token_files(_docs(spark, texts), os.path.join(FOLDER, "word_bpe_49k.json"), 2, work_dir(spark, "shards"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert manifest.count() > 1
+    stored = {(row.doc_id, row.start, bytes(row.ids)) for row in token_files.read_token_files(manifest).collect()}
+    asked = [0, 12, 12, 700, 5_000, 6, None, -4, 10**9]
+    keys = spark.createDataFrame([(key, "x") for key in asked], "doc_id long, ids string")
+    found = [(row.doc_id, row.start, bytes(row.ids)) for row in token_files.look_up(manifest, keys).collect()]
+    assert len(found) == len(set(found)) and set(found) == {row for row in stored if row[0] in asked and row[0] is not None}
+    assert {row[0] for row in found} == {0, 12, 700, 5_000}
+
+
 def test_no_documents(spark):
     empty = _docs(spark, [])
     assert packing.pack_documents(empty, RANKS, end_id=0).count() == 0
     manifest = token_files.write_token_files(empty, os.path.join(FOLDER, "word_bpe_49k.json"), 2, work_dir(spark, "none"))
     assert token_files.read_token_files(manifest).count() == 0
+    assert token_files.look_up(manifest, empty).isEmpty()
 
 
 def test_merge_queue_agrees_with_the_library(spark):
