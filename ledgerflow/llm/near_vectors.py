@@ -1,16 +1,17 @@
 """Near-duplicate vectors by cosine, found by refining a neighbour graph (NN-descent).
 
-Equal vectors go on as one. Each vector keeps a short list of its nearest others. In each round
-new candidates come from vectors that fall on the same sides of random planes, and from comparing
-a vector's neighbours with each other, because neighbours of neighbours are often neighbours.
+Equal vectors go on as one. Each vector keeps a short list of its nearest others, which grows
+while it is full of links. In each round new candidates come from vectors that fall on the same
+sides of random planes, and from comparing a vector's neighbours with each other, because
+neighbours of neighbours are often neighbours.
 
 Some vectors get an invented partner just inside the linking angle, so there always are links to
 look for. Rounds go on until the lists of these vectors hold nearly all their links. If they never
 do, all vectors are compared.
 
-A list full of links may have left some out. Vectors with such lists are dense: they are compared
-with each other exactly, in blocks of bounded size. Blocks lie around pivots, so that most pairs of
-blocks are known to be too far apart, or so close that all their vectors are linked.
+A list that is still full of links may have left some out. Vectors with such lists are dense: they
+are compared with each other exactly, in blocks of bounded size. Blocks lie around pivots, so that
+most pairs of blocks are known to be too far apart, or so close that all their vectors are linked.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from ledgerflow.llm.vectors import stacked, usable_vectors
 from ledgerflow.session import ship_code, work_dir
 
 COSINE = 0.95
-LIST = 10
+# A list holds a few of the nearest others. While all of it are links it grows, up to so many.
+SHORT = 10
+LIST = 40
 ROUNDS = 8
 AUDITED = 400
 RECALL = 0.99
@@ -221,7 +224,8 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE, rounds: int =
     nearest_first = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
 
     def nearest(edges: DataFrame) -> DataFrame:
-        return edges.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= LIST).drop("rank")
+        ranked = edges.withColumn("rank", F.row_number().over(nearest_first))
+        return ranked.where((F.col("rank") <= SHORT) | (F.col("rank") <= LIST) & (F.col("cosine") >= cosine)).drop("rank")
 
     graph, complete = spark.createDataFrame([], EDGES), not len(asked_id)
     true = {} if complete or not rounds else {
