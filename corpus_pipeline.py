@@ -38,9 +38,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "group_id")
     order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
     grouped = rows.select("row", order.alias("order")).join(groups, "row")
-    kept = grouped.groupBy("group_id").agg(F.min("order").alias("least"))
+    kept = grouped.groupBy("group_id").agg(F.min("order").alias("least")).select("least.row")
     path = work_dir(spark, "copies")
-    grouped.join(kept, "group_id").where(F.col("order.row") != F.col("least.row")).select("row").write.parquet(path)
+    grouped.select("row").join(kept, "row", "left_anti").write.parquet(path)
     return rows.join(broadcast_few(spark.read.parquet(path)), "row", "left_anti").select("doc.*")
 
 
