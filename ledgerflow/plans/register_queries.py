@@ -9,6 +9,7 @@ from ledgerflow.operators import geo, nearest, register
 from ledgerflow.schema import BRANCH_FIELDS, DEPOSIT_COLS
 from ledgerflow.session import work_dir
 from ledgerflow.sources.tables import branch_lines, stream_table
+from ledgerflow.streaming.city_index import city_documents, maintain_city_documents
 from ledgerflow.streaming.common import run_until_done
 from ledgerflow.streaming.history import maintain_history, stored_history
 from ledgerflow.streaming.register import maintain_register, stored_register, withdraw_file
@@ -41,6 +42,13 @@ def delivery_rollback(spark: SparkSession, folder: str, source_file: str | None
     return withdraw_file(spark, _filled_register(spark, folder), source_file)
 
 
+def live_city_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The city documents of the search index after a stream has read all filings, each branch counted by its latest one."""
+    path = work_dir(spark, "live_city_totals")
+    run_until_done(maintain_city_documents(_lines(spark, folder), path))
+    return city_documents(spark, path)
+
+
 def nearest_branch(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest other branch of every branch with plausible coordinates, and the distance to it."""
     located = current_register(spark, folder, "latitude", "longitude")

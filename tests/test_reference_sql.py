@@ -64,6 +64,7 @@ QUERIES = {
     "branch_line_repair": deposit_queries.branch_line_repair,
     "market_concentration": deposit_queries.market_concentration,
     "live_line_dedupe": stream_queries.live_line_dedupe,
+    "live_city_totals": register_queries.live_city_totals,
     "delivery_rollback": register_queries.delivery_rollback,
 }
 

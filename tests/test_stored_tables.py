@@ -9,6 +9,7 @@ import sys
 from ledgerflow.operators import documents, words
 from ledgerflow.plans.batch_jobs import batch_city_job
 from ledgerflow.schema import BRANCH_LINES
+from ledgerflow.streaming.city_index import city_documents, maintain_city_documents
 from ledgerflow.streaming.common import run_until_done
 from ledgerflow.streaming.deposits import incremental_city_totals, stored_city_totals
 from ledgerflow.streaming.history import maintain_history, stored_history
@@ -86,6 +87,23 @@ def test_a_history_does_not_depend_on_the_order_of_filings(spark, tmp_path):
         assert run(second) == after
 
 
+def test_city_documents_count_a_branch_once_and_go_with_the_last_one(spark, tmp_path):
+    landing, path = str(tmp_path / "landing"), str(tmp_path / "index")
+
+    def run(rows):
+        _arrived(spark, rows).write.mode("append").parquet(landing)
+        run_until_done(maintain_city_documents(spark.readStream.schema(BRANCH_LINES).parquet(landing), path))
+        return {r.city: (r.branches, r.deposits2010) for r in city_documents(spark, path).collect()}
+
+    first = run([(1, 1, _line("Troy", 5)), (2, 1, _line("Troy", 7, 2)), (3, 1, _line("Empty", 9, 3)), (4, 1, _line("", 2, 4)), (5, 1, "x")])
+    assert first == {"Troy": (2, 12), "": (1, 2)}
+    # one branch moves, a late filing and a line that is read again change nothing
+    moved = {"Troy": (1, 7), "Rome": (1, 6), "": (1, 2)}
+    assert run([(6, 5, _line("Rome", 6)), (7, 0, _line("Bonn", 50, 2)), (2, 1, _line("Troy", 7, 2))]) == moved
+    assert run([(8, 9, _line("Rome", 8, 2))]) == {"Rome": (2, 14), "": (1, 2)}
+    assert run([]) == {"Rome": (2, 14), "": (1, 2)}
+
+
 def test_an_upsert_replaces_documents_by_id(spark):
     old = spark.createDataFrame([(str(n), "old") for n in range(200)], "doc_id string, body string")
     new = spark.createDataFrame([("7", "new"), ("x", "new")], old.schema)
