@@ -13,6 +13,7 @@ from ledgerflow.streaming.city_index import city_documents, maintain_city_docume
 from ledgerflow.streaming.common import run_until_done
 from ledgerflow.streaming.history import maintain_history, stored_history
 from ledgerflow.streaming.register import maintain_register, stored_register, withdraw_file
+from ledgerflow.streaming.warehouse import load_warehouse, warehouse_deposits
 
 
 def current_register(spark: SparkSession, folder: str, *columns: str, as_of=None) -> DataFrame:
@@ -49,6 +50,13 @@ def live_city_totals(spark: SparkSession, folder: str) -> DataFrame:
     return city_documents(spark, path)
 
 
+def deposit_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly deposits of every branch from the warehouse tables that a stream has loaded, with the tables' keys."""
+    path = work_dir(spark, "warehouse")
+    run_until_done(load_warehouse(_lines(spark, folder), path))
+    return warehouse_deposits(spark, path)
+
+
 def nearest_branch(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest other branch of every branch with plausible coordinates, and the distance to it."""
     located = current_register(spark, folder, "latitude", "longitude")

@@ -14,6 +14,7 @@ from ledgerflow.streaming.common import run_until_done
 from ledgerflow.streaming.deposits import incremental_city_totals, stored_city_totals
 from ledgerflow.streaming.history import maintain_history, stored_history
 from ledgerflow.streaming.register import maintain_register, stored_register, withdraw_file
+from ledgerflow.streaming.warehouse import load_warehouse, warehouse_deposits
 
 START = dt.datetime(2026, 4, 6)
 
@@ -104,6 +105,28 @@ def test_city_documents_count_a_branch_once_and_go_with_the_last_one(spark, tmp_
     assert run([]) == {"Rome": (2, 14), "": (1, 2)}
 
 
+def test_warehouse_keys_stay_from_load_to_load(spark, tmp_path):
+    landing, path = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+
+    def run(rows):
+        _arrived(spark, rows).write.mode("append").parquet(landing)
+        run_until_done(load_warehouse(spark.readStream.schema(BRANCH_LINES).parquet(landing), path))
+        found = warehouse_deposits(spark, path).collect()
+        assert len({(r.branch_number, r.year) for r in found}) == len(found)
+        keys = {(kind, name): key for r in found for kind, name, key in (("i", r.institution_name, r.institution_key), ("p", r.city, r.place_key), ("b", r.branch_number, r.branch_key))}
+        assert len({(kind, key) for (kind, _), key in keys.items()}) == len(keys)
+        return {(r.branch_number, r.city, r.deposits) for r in found if r.year == 2013}, keys
+
+    first, keys = run([(1, 1, _line("Troy", 5)), (2, 1, _line("Rome", 7, 2)), (3, 1, _line("", 2, 4)), (5, 1, "x")])
+    assert first == {(1, "Troy", 5), (2, "Rome", 7), (4, "", 2)}
+    # a branch that moves keeps its key, and so does every name that was known
+    second, more = run([(6, 5, _line("Rome", 6)), (7, 5, _line("Bath", 3, 9))])
+    assert second == {(1, "Rome", 6), (2, "Rome", 7), (4, "", 2), (9, "Bath", 3)}
+    assert {name: more[name] for name in keys if name in more} == {name: key for name, key in keys.items() if name != ("p", "Troy")}
+    third, same = run([(8, 9, _line("Troy", 1))])
+    assert (1, "Troy", 1) in third and same[("p", "Troy")] == keys[("p", "Troy")]
+
+
 def test_an_upsert_replaces_documents_by_id(spark):
     old = spark.createDataFrame([(str(n), "old") for n in range(200)], "doc_id string, body string")
     new = spark.createDataFrame([("7", "new"), ("x", "new")], old.schema)
