@@ -55,11 +55,12 @@ class DistinctPieces:
     """Encodes whole texts with ``encode_pieces``, which gives the ids (bytes of 32-bit integers) of each piece."""
 
     def __init__(
-        self, encode_pieces: Callable[[list[str]], list[bytes]], cuts: np.ndarray, fold_case: bool = False, remembered: int = KNOWN_PIECES
+        self, encode_pieces: Callable[[list[str]], list[bytes]], cuts: np.ndarray, words: bool = False, remembered: int = KNOWN_PIECES
     ):
+        """``words`` says that the tokenizer folds case and drops white space, so that texts can do so before it."""
         self.encode_pieces = encode_pieces
         self.cuts = cuts.ravel()
-        self.fold_case = fold_case
+        self.words = words
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -91,9 +92,8 @@ class DistinctPieces:
             self.known, self.older = {}, self.known
         return ids
 
-    def _places(self, data: np.ndarray) -> np.ndarray:
-        kind = _KIND[data]
-        places = np.zeros(len(data) + 1, bool)
+    def _places(self, kind: np.ndarray) -> np.ndarray:
+        places = np.zeros(len(kind) + 1, bool)
         np.take(self.cuts, kind[:-1] * np.uint8(6) + kind[1:], out=places[1:-1])
         return places
 
@@ -104,22 +104,35 @@ class DistinctPieces:
             return
         whole = b"".join(texts)
         # bytes.lower changes ASCII letters only
-        data = np.frombuffer(whole.lower() if self.fold_case else whole, np.uint8)
-        cut = self._places(data)
+        data = np.frombuffer(whole.lower() if self.words else whole, np.uint8)
+        kind = _KIND[data]
+        cut = self._places(kind)
         cut[0] = True
         cut[ends] = True
-        starts = np.flatnonzero(cut)
+        starts = np.flatnonzero(cut[:-1])
+        offsets = np.append(starts, len(data))
+        if self.words:
+            # white space that is a piece by itself
+            lone = (np.diff(offsets) == 1) & (kind[starts] == BLANK)
+            visible = np.ones(len(data), bool)
+            visible[starts[lone]] = False
+            data = data[visible]
+            offsets = offsets - np.append(np.cumsum(lone) - lone, lone.sum())
+            starts, offsets = starts[~lone], np.append(offsets[:-1][~lone], len(data))
+            if not len(starts):
+                yield from (np.zeros(0, np.uint32) for _ in texts)
+                return
         # pieces tile the buffer, so their starts are the offsets of an Arrow string array
-        pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
         distinct = pieces.dictionary_encode()
-        ids = self._ids(distinct.dictionary.to_pylist())
+        ids = self._ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         flat = np.frombuffer(b"".join(ids), np.uint32)
         counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        offsets = np.cumsum(counts) - counts
+        first = np.cumsum(counts) - counts
         which = distinct.indices.to_numpy()
         n = counts[which]
         done = np.cumsum(n)
-        out = flat[np.arange(done[-1]) + np.repeat(offsets[which] - (done - n), n)]
+        out = flat[np.arange(done[-1]) + np.repeat(first[which] - (done - n), n)]
         text_ends = np.concatenate([[0], done])[np.searchsorted(starts, ends)]
         yield from np.split(out, text_ends[:-1])
 
@@ -133,7 +146,7 @@ class WordEncoder(DistinctPieces):
         self.tokenizer = Tokenizer.from_file(path)
         # their strings in a text are ordinary text
         self.tokenizer.encode_special_tokens = True
-        super().__init__(self._library_ids, WORD_ENDS, fold_case=True)
+        super().__init__(self._library_ids, WORD_ENDS, words=True)
 
     def _library_ids(self, pieces: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
