@@ -19,13 +19,19 @@ def _pass_on_after(silence: int):
         if state.hasTimedOut:
             state.remove()
             return
-        # all copies that a micro-batch holds, in order
-        rows = pd.concat(frames).sort_values(["received", "value", "sent"], na_position="last")
-        before = rows["received"].shift()
-        if state.exists:
-            before = before.fillna(state.get[0])
-        last = int(rows["received"].iloc[-1])
-        yield rows.loc[before.isna() | (rows["received"] - before >= silence), ["channel", "seq", "received", "sent", "value"]]
+        held = list(frames)
+        if len(held) == 1 and len(held[0]) == 1 and not state.exists:
+            # most messages come once
+            last = int(held[0]["received"].iat[0])
+            yield held[0]
+        else:
+            # all copies that a micro-batch holds, in order
+            rows = pd.concat(held).sort_values(["received", "value", "sent"], na_position="last")
+            before = rows["received"].shift()
+            if state.exists:
+                before = before.fillna(state.get[0])
+            last = int(rows["received"].iloc[-1])
+            yield rows[before.isna() | (rows["received"] - before >= silence)]
         state.update((last,))
         # timeouts are in milliseconds and have to lie ahead of the watermark
         state.setTimeoutTimestamp(max((last + silence) // 1000, state.getCurrentWatermarkMs()) + 1)
@@ -50,7 +56,7 @@ def live_line_dedupe(lines: DataFrame, table_path: str, checkpoint: str, silence
     )
     passed = plain.groupBy("channel", "seq").applyInPandasWithState(
         _pass_on_after(silence),
-        "channel string, seq bigint, received bigint, sent bigint, value string",
+        plain.schema,
         "last bigint",
         "append",
         GroupStateTimeout.EventTimeTimeout,
