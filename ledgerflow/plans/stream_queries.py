@@ -87,4 +87,4 @@ def live_line_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's table without lines that repeat a message received less than ten minutes before."""
     base = work_dir(spark, "live_line_dedupe")
     run_until_done(messages.live_line_dedupe(_stream(spark, folder, "text_lines"), f"{base}/table", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table")
+    return spark.read.parquet(f"{base}/table").drop("batch_id")

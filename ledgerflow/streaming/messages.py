@@ -2,41 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ledgerflow.session import ship_code
-
-
-def _pass_on_after(silence: int):
-    """Lets a message through once ``silence`` microseconds have passed since it was last received."""
 
-    def pass_on(key: tuple[str, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        held = list(frames)
-        if len(held) == 1 and len(held[0]) == 1 and not state.exists:
-            # most messages come once
-            last = int(held[0]["received"].iat[0])
-            yield held[0]
-        else:
-            # all copies that a micro-batch holds, in order
-            rows = pd.concat(held).sort_values(["received", "value", "sent"], na_position="last")
-            before = rows["received"].shift()
-            if state.exists:
-                before = before.fillna(state.get[0])
-            last = int(rows["received"].iloc[-1])
-            yield rows[before.isna() | (rows["received"] - before >= silence)]
-        state.update((last,))
-        # timeouts are in milliseconds and have to lie ahead of the watermark
-        state.setTimeoutTimestamp(max((last + silence) // 1000, state.getCurrentWatermarkMs()) + 1)
-
-    return pass_on
+from ledgerflow.streaming.common import upsert_batches
 
 
 def live_line_dedupe(lines: DataFrame, table_path: str, checkpoint: str, silence_minutes: float = 10, available_now: bool = True):
@@ -45,25 +14,31 @@ def live_line_dedupe(lines: DataFrame, table_path: str, checkpoint: str, silence
     A row is left out if its message was received less than ``silence_minutes`` before, passed on or not;
     heard again after a longer silence, it comes again. Of rows received at the same time the first by
     value, then by sent_at (nulls last), counts. Lines must arrive about in order of received_at: those that
-    are late by more than ``silence_minutes`` are dropped. Spark's state store remembers when a message was
-    last received, until no copy of it can be dropped any more. The copies of one message in a micro-batch are
-    held in memory together.
+    are late by more than ``silence_minutes`` may be dropped. Each micro-batch's rows are written to
+    ``table_path/batch_id=N``, overwritten if the batch is replayed.
+
+    Time is cut into spans as long as the silence. Only a message's first row in a span can pass, and only the
+    span before it can hold a copy that forbids it. Spark's state store therefore keeps one small row for each
+    message and pair of neighbouring spans, until the watermark has passed them.
     """
-    ship_code(lines.sparkSession)
     silence = round(silence_minutes * 60_000_000)
-    plain = lines.withWatermark("received_at", f"{silence} microseconds").select(
-        "channel", "seq", "received_at", F.unix_micros("received_at").alias("received"), F.unix_micros("sent_at").alias("sent"), "value"
-    )
-    passed = plain.groupBy("channel", "seq").applyInPandasWithState(
-        _pass_on_after(silence),
-        plain.schema,
-        "last bigint",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    rows = passed.select(
-        "channel", "seq", F.timestamp_micros("sent").alias("sent_at"), F.timestamp_micros("received").alias("received_at"), "value"
+    spans = F.window("received_at", f"{2 * silence} microseconds", f"{silence} microseconds")
+    # one time for all rows of a micro-batch, replayed or not
+    batch = F.current_timestamp()
+    placed = lines.withWatermark("received_at", f"{silence} microseconds").select("*", spans.alias("spans"), batch.alias("batch"))
+    received = F.unix_micros("received_at")
+    late_half = received >= F.unix_micros("spans.start") + silence
+    row = F.struct("received_at", "value", F.col("sent_at").isNull().alias("unsent"), "sent_at")
+    heard = placed.groupBy("spans", "channel", "seq").agg(
+        F.min(F.when(late_half, row)).alias("first"),
+        F.max(F.when(~late_half, received)).alias("before"),
+        F.min(F.when(late_half, F.col("batch"))).alias("since"),
+        F.max(F.when(late_half, F.col("batch"))).alias("until"),
     )
-    writer = rows.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
+    # a span's first row is passed on by the micro-batch that brought it
+    new = (F.col("since") == batch) & (F.col("until") == batch)
+    silent = F.col("before").isNull() | (F.unix_micros("first.received_at") - F.col("before") >= silence)
+    rows = heard.where(new & silent).select("channel", "seq", "first.sent_at", "first.received_at", "first.value")
+    writer = rows.writeStream.outputMode("update").foreachBatch(upsert_batches(table_path)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

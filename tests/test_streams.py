@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -129,6 +130,30 @@ def test_messages_pass_once_until_a_long_silence(spark):
     assert run([(3, 1, 500, "new")]) == run([]) == sorted([*second, (3, 500, "new", 1)])
 
 
+def test_messages_over_many_batches_equal_plain_python(spark):
+    # invented receptions of 40 messages within two hours, read in three parts; Spark's own aggregate remembers them
+    landing, base, start = _scratch(), _scratch(), dt.datetime(2026, 4, 6, 12)
+    draw = random.Random(5)
+    heard = sorted((draw.randrange(0, 7200, 60), draw.randrange(40)) for _ in range(500))
+    expected, last = [], {}
+    for second, seq in heard:
+        if second - last.get(seq, -600) >= 600:
+            expected.append((second, seq))
+        last[seq] = second
+    middle = [next(at for at, (second, _) in enumerate(heard) if second >= edge) for edge in (2460, 4740)]
+    for first, end in zip([0, *middle], [*middle, None]):
+        values = [("a", seq, None, start + dt.timedelta(seconds=second), "x") for second, seq in heard[first:end]]
+        spark.createDataFrame(values, TEXT_LINES).coalesce(1).write.mode("append").parquet(os.path.join(landing, "text_lines.parquet"))
+        query = messages.live_line_dedupe(stream_table(spark, landing, "text_lines"), f"{base}/table", f"{base}/ckpt")
+        run_until_done(query)
+    found = spark.read.parquet(f"{base}/table").collect()
+    assert sorted((int((r.received_at - start).total_seconds()), r.seq) for r in found) == expected
+    state = query.lastProgress["stateOperators"][0]
+    assert state["operatorName"] == "stateStoreSave"
+    # only spans that end after the watermark, which is ten minutes behind, are still remembered
+    assert state["numRowsTotal"] <= 40 * 3
+
+
 def _lines_file(spark, folder, n, values, id0):
     t0 = dt.datetime(2026, 4, 6, 0, 0, 0)
     rows = [(id0 + i, f"f{n}.csv", i + 1, t0 + dt.timedelta(milliseconds=4 * (id0 + i)), v) for i, v in enumerate(values)]
