@@ -139,18 +139,27 @@ def processing_time_city_totals(
 
 
 def incremental_city_totals(
-    spark: SparkSession, csv_folder: str, totals_path: str, checkpoint: str, max_files_per_trigger: int | None = 1000
+    spark: SparkSession,
+    csv_folder: str,
+    totals_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = 1_000_000_000,
 ):
     """Start the batch city totals maintained file by file over a folder of delivered CSV files.
 
     The file source records every processed file in the checkpoint, so a
     restart reads only new files. Each micro-batch's totals are written by
     themselves, to ``totals_path/batch_id=N``, overwritten if the batch is
-    replayed; all of them together are the stored totals.
+    replayed; all of them together are the stored totals. A micro-batch takes new
+    files up to ``max_bytes_per_trigger``, so that many small files need few of them,
+    or ``max_files_per_trigger`` files if that is given.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     write = upsert_batches(totals_path)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
