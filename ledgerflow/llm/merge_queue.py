@@ -26,10 +26,10 @@ from ledgerflow.llm.distinct_pieces import SPLIT_ENDS, DistinctPieces
 from ledgerflow.session import ship_code
 
 
-# Distinct splits that a process remembers; with their ids they take about 200 bytes each.
-KNOWN_SPLITS = 250_000
+# Distinct splits that a process remembers; with their ids they take about 500 bytes each.
+KNOWN_SPLITS = 100_000
 # Documents that are encoded together, which bounds the copies of their texts that a process holds.
-ROWS = 1_000
+ROWS = 250
 
 
 def byte_letters() -> dict[str, int]:
