@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import float_text
+from ledgerflow.functions.text import float_text, with_float_texts
 from ledgerflow.operators import branches
 from ledgerflow.plans import feed_queries, quality_queries, register_queries
 from tests.conftest import tables
@@ -157,3 +157,14 @@ def test_float_text_between_two_takes_the_even_digit(spark):
     ties = {16.0078125: "16.007812", 31.5546875: "31.554688", -36.5703125: "-36.570312", 1.5: "1.5", 0.25: "0.25"}
     df = spark.createDataFrame([(x,) for x in ties], "x double").select("x", float_text(F.col("x").cast("float")).alias("t"))
     assert {r.x: r.t for r in df.collect()} == ties
+
+
+def test_float_texts_try_each_length_in_one_place(spark):
+    floats = [None, 0.0, -0.0, float("nan"), float("inf"), float("-inf"), 2.0**-149, -(2.0**127), 9.5, 1e-5, 123456789.0]
+    df = spark.createDataFrame([(f,) for f in floats], "x double").select(F.col("x").cast("float").alias("f"))
+    texts = with_float_texts(df, {"t": "f"})
+    # 1 to 9 digits take eight tests, of which a value goes through four at most
+    assert texts._jdf.queryExecution().optimizedPlan().toString().count("format_string") <= 8
+    smallest, largest = f"0.{'0' * 44}1", "-170141180000000000000000000000000000000.0"
+    expected = [None, "0.0", "-0.0", "NaN", "Infinity", "-Infinity", smallest, largest, "9.5", "0.00001", "123456790.0"]
+    assert [r.t for r in texts.collect()] == expected
