@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from ledgerflow.plans import batch_jobs, deposit_queries, register_queries
+from ledgerflow.sources.csv_files import read_csv_lines
 from ledgerflow.sources.feeds import folder_lines
 from ledgerflow.streaming import deposits, words
 from ledgerflow.streaming.common import run_until_done
@@ -63,6 +64,22 @@ def test_first_lines_are_found_without_moving_the_text(spark):
     assert "source_file" in join and "line_no" in join
 
 
+def test_lines_of_files_stay_where_they_are_read(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, text in {"a": "head\nx\nx\n", "b": "\nhead\n\n", "c": "", "d": "x\n"}.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w") as fh:
+            fh.write(text)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_csv_lines(spark, folder)
+        shuffles = [line for line in _plan(lines).splitlines() if "Exchange hashpartitioning" in line]
+        found = sorted(row.value for row in lines.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(shuffles) == 1 and "hashpartitioning(file#" in shuffles[0]
+    assert found == ["", "head", "x", "x"]
+
+
 def test_register_reports_shuffle_only_what_they_read(spark):
     plan = _plan(register_queries.city_deposit_growth(spark, tables("sf0.01")))
     merged = next(line for line in plan.splitlines() if "partial_max_by" in line)
