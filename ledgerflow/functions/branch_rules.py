merge_city_deposits: convert the fields of a scanned line once

Symptom: summing deposits by city spent nearly all its CPU time on reading the lines.
Evidence: the plan tested and converted branch number, coordinates and deposits in a filter, and again in the projection above it. On 0.08 GB of lines that stage took 37 s of JVM CPU.
Fix: the conversions are computed once, like those of the line rules, and the filter reads their results.
Effect: at 1 GB of input CPU 675 -> 490 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 50 -> 33 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3498 -> 2074 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.29 GB, longest task 80 -> 48 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 752 -> 422 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 57 -> 27 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -165,14 +165,15 @@ def scan_csv(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     with_fields = computed_once(df, _TOK, csv_fields(F.col(value_col)))
     flag_text = F.lower(_tok(1))
-    typed = with_fields.withColumns(
-        {
-            "_lf_bn": _int_of(_tok(3), CSV_INT, "int"),
-            "_lf_lat": _float_of(_tok(11)),
-            "_lf_lon": _float_of(_tok(12)),
-            **{f"_lf_d{i}": _int_of(_tok(13 + i), CSV_INT, "bigint") for i in range(len(DEPOSIT_COLS))},
-        }
-    )
+    conversions = {
+        "_lf_bn": _int_of(_tok(3), CSV_INT, "int"),
+        "_lf_lat": _float_of(_tok(11)),
+        "_lf_lon": _float_of(_tok(12)),
+        **{f"_lf_d{i}": _int_of(_tok(13 + i), CSV_INT, "bigint") for i in range(len(DEPOSIT_COLS))},
+    }
+    # behind a generator like those of the line rules: a filter on the outcome reads their results
+    converted = computed_once(with_fields, "_lf_conv", F.struct(*[c.alias(n) for n, c in conversions.items()]))
+    typed = converted.withColumns({n: F.col(f"_lf_conv.{n}") for n in conversions}).drop("_lf_conv")
     deposits_ok = F.lit(True)
     for i in range(len(DEPOSIT_COLS)):
         deposits_ok = deposits_ok & F.col(f"_lf_d{i}").isNotNull()

@@ -80,6 +80,13 @@ def test_lines_of_files_stay_where_they_are_read(spark):
     assert found == ["", "head", "x", "x"]
 
 
+def test_scanned_fields_are_converted_once(spark):
+    totals = deposit_queries.merge_city_deposits(spark, tables("sf0.01"))
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    # the branch number, two coordinates and seven deposits
+    assert plan.count("try_cast(") == 10
+
+
 def test_register_reports_shuffle_only_what_they_read(spark):
     plan = _plan(register_queries.city_deposit_growth(spark, tables("sf0.01")))
     merged = next(line for line in plan.splitlines() if "partial_max_by" in line)
