@@ -70,8 +70,11 @@ def shingles(texts: list[bytes], words: int = WORDS) -> tuple[np.ndarray, np.nda
         place = at + step
         present = place < last
         value[present] = mixed(value[present] * _BASE + word[place[present]], step)
-    order = np.lexsort((value, text[at]))
-    text, value = text[at][order], value[order]
+    # by hash, then by text number, which takes numpy little time in its smallest type
+    order = np.argsort(value)
+    text = text[at]
+    order = order[np.argsort(text[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
+    text, value = text[order], value[order]
     new = np.ones(len(value), bool)
     new[1:] = (text[1:] != text[:-1]) | (value[1:] != value[:-1])
     place = np.flatnonzero(new)
@@ -91,6 +94,7 @@ def signatures(text: np.ndarray, value: np.ndarray, count: np.ndarray, texts: in
     time = np.zeros(len(owner))
     earliest = np.full(texts * size, np.inf)
     winner = np.zeros(texts * size, np.uint64)
+    latest = np.full(texts, np.inf)
     while len(owner):
         state = mixed(state, 1)
         # the next point: waiting time by the octave's width, then a component and a weight within the octave
@@ -99,11 +103,17 @@ def signatures(text: np.ndarray, value: np.ndarray, count: np.ndarray, texts: in
         slot = owner * size + (dealt % np.uint64(size)).astype(np.int64)
         weight = low + (dealt >> np.uint64(32)).astype(np.int64) % width
         at = np.flatnonzero((weight < limit) & (time < earliest[slot]))
-        at = at[np.lexsort((time[at], slot[at]))]
-        at = at[np.append(True, slot[at][1:] != slot[at][:-1])[: len(at)]]
-        earliest[slot[at]] = time[at]
+        np.minimum.at(earliest, slot[at], time[at])
+        # backwards, so that of equally early points the first one is written last and stays
+        at = at[time[at] == earliest[slot[at]]][::-1]
         winner[slot[at]] = dealt[at]
-        latest = earliest.reshape(texts, size).max(axis=1)
+        rows = earliest.reshape(texts, size)
+        open_ = owner[np.append(True, owner[1:] != owner[:-1])]
+        # short texts need many more points than others; once few texts are left, only those are looked at
+        if len(open_) > texts // 8:
+            latest = rows.max(axis=1)
+        else:
+            latest[open_] = rows[open_].max(axis=1)
         going = time < latest[owner]
         owner, low, width, limit = owner[going], low[going], width[going], limit[going]
         state, time = state[going], time[going]

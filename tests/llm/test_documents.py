@@ -135,6 +135,17 @@ def test_signatures_estimate_the_weighted_similarity():
     assert abs((signature[0] == signature[1]).mean() - sum(common.values()) / sum(every.values())) < 0.04
 
 
+def test_signatures_do_not_depend_on_the_texts_beside():
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["ash", "elm", "fir", "oak"], k=rng.choice([0, 1, 4, 5, 60, 900]))).encode() for _ in range(60)]
+    texts += [b""] * 600
+    with np.errstate(over="ignore"):
+        together = signatures(*shingles(texts), len(texts))
+        alone = [signatures(*shingles([text]), 1)[0] for text in texts]
+    assert (together == np.array(alone)).all()
+    assert all(row.any() == bool(text) for row, text in zip(together, texts))
+
+
 def test_toxicity_is_learnt_from_few_confirmed_texts(spark):
     # invented words stand for insults
     rows, labels = [], []
